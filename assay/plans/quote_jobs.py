@@ -7,6 +7,7 @@ scratch tables and the validation log go under the session's checkpoint director
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -326,7 +327,9 @@ def item_loads_since_watermark(
 def coverage_amount_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge coverage-amount loads, as a stream, into a stored latest-per-key snapshot."""
     schema = _t(spark, data_dir, "pol_cov_amts").schema
-    target = scratch_path(spark, "streams", "coverage_amount_snapshot")
+    # A stream's checkpoint belongs to its source folder, so each folder keeps its own snapshot.
+    source_id = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    target = scratch_path(spark, "streams", f"coverage_amount_snapshot-{source_id}")
     query = start_snapshot_upsert(
         spark, data_dir, schema, target, f"{target}/_checkpoint",
         keys=list(SNAPSHOTS["coverage_amount_latest_snapshot"][1]), cutoff=REFERENCE_CUTOFF,

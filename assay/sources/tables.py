@@ -19,7 +19,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _norm(path: str) -> str:
-    return path.rstrip("/").removeprefix("file:")
+    """Comparable form of a path: local paths lose their ``file:`` scheme and extra slashes."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return path.rstrip("/")
 
 
 def _guard_not_source(df: DataFrame, path: str) -> None:
