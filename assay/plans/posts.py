@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assay.operators.audit import duplicate_keys
 from assay.operators.explore import (
@@ -117,9 +118,16 @@ def post_table_clustered_copy(
     data_dir: str,
     buckets: int = 8,
     table: str = "influencer_instagram_by_user",
-    files_per_bucket: int = 1,
+    files_per_bucket: int | None = None,
 ) -> DataFrame:
-    """The posts stored bucketed and sorted by ``user_id``, read back from the catalog table."""
+    """The posts stored bucketed and sorted by ``user_id``, read back from the catalog table.
+
+    By default each bucket is written by ``shuffle partitions / buckets`` tasks (at least one), so
+    a user holding a large share of the posts does not make one task write its whole bucket.
+    """
+    if files_per_bucket is None:
+        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        files_per_bucket = max(1, parallelism // buckets)
     return write_bucketed(
         _posts(spark, data_dir),
         table,
@@ -128,3 +136,17 @@ def post_table_clustered_copy(
         scratch_path(spark, "tables", table),
         files_per_bucket=files_per_bucket,
     )
+
+
+def user_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids posting under more than one exact username (renames, case, spaces, accents).
+
+    Output: ``user_id``, ``name_count`` and ``usernames`` (sorted).  Names are collected per user
+    after a map-side distinct, so the list grows with a user's names, never with their posts.
+    """
+    names = _posts(spark, data_dir).where(F.col("username").isNotNull()).select(*USER).distinct()
+    per_user = names.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("name_count"),
+        F.sort_array(F.collect_list("username")).alias("usernames"),
+    )
+    return per_user.where(F.col("name_count") > 1)

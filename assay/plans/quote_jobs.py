@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.functions import text_of
+from assay.functions import MAX_DATE, on_day, text_of
 from assay.operators.audit import (
     duplicate_keys,
     length_violations,
@@ -465,3 +465,46 @@ def validation_history_report(
     item_reconciliation_report(spark, data_dir, log_path=path)
     return validation_history(spark.read.parquet(path), TEST_NAME)
 
+
+
+# --- further staging and load checks ------------------------------------------------------------
+
+def staging_late_loads(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Item loads that arrived more than ``days`` days after their version date.
+
+    A run that selects staging by version date since its last cutoff misses such loads, so they
+    are worth listing.  Output: the item's policy, version, number, load time and ``lag_days``.
+    """
+    items = _t(spark, data_dir, "pol_item_ins")
+    lag = F.datediff(F.col("audit_stage_insert_time"), F.col("pol_ver_dt"))
+    return items.where(lag > days).select(
+        "pol_no", "pol_ver_dt", "pol_item_ins_no", "audit_stage_insert_time", lag.alias("lag_days")
+    )
+
+
+def header_versions_with_expired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GIS header versions holding an expired row besides their open row.
+
+    Each such version yields expected schedule items twice, once per expiry.  Output: policy,
+    version, ``open_rows`` and ``expired_rows``.
+    """
+    header = source_slice(_t(spark, data_dir, "quote_header"), GIS)
+    is_open = on_day("Record_Expiry_Date", MAX_DATE)
+    counts = header.groupBy("Quote_Policy_Number", "policy_version_date").agg(
+        F.count(F.when(is_open, 1)).alias("open_rows"),
+        F.count(F.when(~F.coalesce(is_open, F.lit(False)), 1)).alias("expired_rows"),
+    )
+    return counts.where((F.col("open_rows") > 0) & (F.col("expired_rows") > 0))
+
+
+def loaded_item_without_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded GIS schedule-item rows whose policy version and item have no staged item."""
+    return orphan_rows(
+        _loaded_gis(spark, data_dir),
+        _t(spark, data_dir, "pol_item_ins"),
+        [
+            ("Quote_Policy_Number", "pol_no"),
+            ("Record_Effective_Date", "pol_ver_dt"),
+            ("Quote_Line_Scheduled_Item_Unique_Key", "pol_item_ins_no"),
+        ],
+    ).select(*ROW_ID_COLUMNS, "Quote_Policy_Number")
