@@ -94,11 +94,11 @@ def cross_source_totals(
     that query computes it) a left row matching m right rows counts m times and a right row counts
     once per matching left row; without it each side is summed on its own.
 
-    The join never materialises: both sides are aggregated first and the multiplicities are
-    applied as factors, so a name with many posts and many channels costs one row, not their
-    product.  Since every left group survives a left join, the ``k`` first names are taken from
-    the left aggregate before the right side is touched, and only those ``k`` names (a broadcast
-    of ``k`` rows) are looked up on the right.
+    The join never materialises: both sides are aggregated first (combined map-side) and the
+    multiplicities are applied as factors, so a name with many posts and many channels costs one
+    row, not their product.  Since every left group survives a left join, the ``k`` first names are
+    taken from the left aggregate before joining; the right aggregate comes out hash-partitioned by
+    ``key``, so joining it with those ``k`` rows moves only the ``k`` rows.
     """
     cond = None
     for c in positive:
@@ -110,13 +110,9 @@ def cross_source_totals(
         F.count(F.lit(1)).alias("_left_rows"),
     )
     first = left_agg.orderBy(order_asc(key)).limit(k)
-    right_agg = (
-        right.join(F.broadcast(first.select(key)), key, "left_semi")
-        .groupBy(key)
-        .agg(
-            *[F.sum(src).alias(out) for out, src in right_sums.items()],
-            F.count(F.lit(1)).alias("_right_rows"),
-        )
+    right_agg = right.where(F.col(key).isNotNull()).groupBy(key).agg(
+        *[F.sum(src).alias(out) for out, src in right_sums.items()],
+        F.count(F.lit(1)).alias("_right_rows"),
     )
     joined = first.join(right_agg, key, "left")
     left_factor = F.coalesce(F.col("_right_rows"), F.lit(1)) if fan_out else F.lit(1)

@@ -37,6 +37,7 @@ from assay.operators.staging import (
     since_cutoff,
     source_slice,
 )
+from assay.operators.rows import repeat_rows
 from assay.operators.surrogate import assign_surrogate_keys
 from assay.plans.quote_model import (
     BUSINESS_KEY,
@@ -357,14 +358,35 @@ def schedule_item_expected_from_snapshots(spark: SparkSession, data_dir: str) ->
 
 def expected_business_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate and null business keys of the expected table, tagged by ``check``."""
-    expected = schedule_item_expected_build(spark, data_dir).persist()
-    dup = duplicate_keys(expected, BUSINESS_KEY).select(
-        F.lit("duplicate_key").alias("check"), *BUSINESS_KEY, "row_count"
-    )
-    nul = null_keys(expected, BUSINESS_KEY).select(
-        F.lit("null_key_part").alias("check"), *BUSINESS_KEY, F.lit(None).cast("long").alias("row_count")
+    expected = schedule_item_expected_build(spark, data_dir)
+    return key_checks(expected, BUSINESS_KEY)
+
+
+def key_checks(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Duplicate keys (with counts) and rows with a null key part, from one aggregation.
+
+    Both checks read the same per-key counts: a group yields a duplicate finding when it has
+    several rows, and one null-key finding per row when a key part is null.  The table is grouped
+    once and no branch re-reads it.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    has_null = None
+    for k in keys:
+        term = F.col(k).isNull()
+        has_null = term if has_null is None else has_null | term
+    n = F.col("_n")
+    findings = F.filter(
+        F.array(
+            F.when(n > 1, F.struct(F.lit("duplicate_key").alias("check"), n.alias("row_count"),
+                                   F.lit(1).cast("long").alias("copies"))),
+            F.when(has_null, F.struct(F.lit("null_key_part").alias("check"),
+                                      F.lit(None).cast("long").alias("row_count"), n.alias("copies"))),
+        ),
+        lambda f: f.isNotNull(),
     )
-    return dup.unionByName(nul)
+    exploded = counts.where((n > 1) | has_null).select(*keys, F.explode(findings).alias("_f"))
+    flat = exploded.select("_f.check", *keys, "_f.row_count", "_f.copies")
+    return repeat_rows(flat, "copies")
 
 
 def _run_time(spark: SparkSession, run_time: dt.datetime | None) -> dt.datetime:

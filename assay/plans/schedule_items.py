@@ -4,8 +4,11 @@ The expected table is built from insured items (``sch_no > 0``) joined to their
 quote header and quote line (existence and header values), coverage codes and amounts,
 recreational detail and plan location, mapped to the 50 target columns and made distinct.
 
-Join plan.  Version and quote-line rows supply no column, so they are existence tests
-(``left_semi``) against their distinct keys, which removes their repeats before the shuffle.
+Join plan.  Version and quote-line rows supply no column, so they are existence tests against
+their distinct keys, which removes their repeats before the shuffle.  The quote-line test is an
+inner join with those distinct keys (each item row matches at most once, as in a semi-join): a
+semi-join would be pushed below the header join by the optimizer, costing one more shuffle of
+the wide item rows between the version keys and the item keys.
 Coverage codes and amounts are joined to each other first on the narrow coverage columns, so the
 wide item rows are joined once on (policy, version, item) for codes, amounts, quote line and
 recreational detail together.  Every join is an equi-join on its full key; adaptive execution
@@ -157,7 +160,7 @@ def build_schedule_items(src: QuoteSources, source: str = GIS) -> DataFrame:
     joined = (
         items.join(versions, on("v_pol_no", "v_ver"), "left_semi")
         .join(header, on("h_pol_no", "h_ver"), "inner")
-        .join(lines, on("l_pol_no", "l_ver", "l_item"), "left_semi")
+        .join(lines, on("l_pol_no", "l_ver", "l_item"), "inner")
         .join(coverage, on("c_pol_no", "c_ver", "c_item"), "left")
         .join(rec, on("r_pol_no", "r_ver", "r_item"), "left")
         .join(
