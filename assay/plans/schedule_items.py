@@ -197,18 +197,17 @@ def refresh_snapshots(
     """Store the five staging snapshots as scratch tables, replacing an earlier run's.
 
     Returns the stored tables read back and one row per snapshot with its stored row count.
+    Every store is a separate job, so the five snapshots are written one after the other.
     """
     folder = folder or scratch_path(spark, "snapshots")
     stored: dict[str, DataFrame] = {}
-    counts = None
+    counts = []
     for name, (table, _, _) in SNAPSHOTS.items():
         df = staging_snapshot(getattr(src, table), name, cutoff, with_policy)
         stored[name] = replace_table(df, f"{folder}/{name}")
-        c = stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("snapshot"), "row_count"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return stored, counts
+        counts.append((name, stored[name].count()))
+    # The counts describe this run's tables, which a later run replaces, so they are kept as values.
+    return stored, spark.createDataFrame(counts, "snapshot string, row_count bigint")
 
 
 def run_validation(
