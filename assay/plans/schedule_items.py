@@ -5,14 +5,18 @@ quote header and quote line (existence and header values), coverage codes and am
 recreational detail and plan location, mapped to the 50 target columns and made distinct.
 
 Join plan.  Version and quote-line rows supply no column, so they are existence tests against
-their distinct keys, which removes their repeats before the shuffle.  The quote-line test is an
-inner join with those distinct keys (each item row matches at most once, as in a semi-join): a
-semi-join would be pushed below the header join by the optimizer, costing one more shuffle of
-the wide item rows between the version keys and the item keys.
-Coverage codes and amounts are joined to each other first on the narrow coverage columns, so the
-wide item rows are joined once on (policy, version, item) for codes, amounts, quote line and
-recreational detail together.  Every join is an equi-join on its full key; adaptive execution
-broadcasts a side that turns out small and splits a skewed partition at run time.
+their distinct keys, which removes their repeats before the shuffle.  Versions filter the headers
+first (both narrow), so the wide item rows meet them in one join on the version key.  The
+quote-line test is an inner join with distinct keys (each item row matches at most once, as in a
+semi-join); a semi-join would be pushed below the header join by the optimizer and cost one more
+shuffle of the wide rows.  Coverage codes and amounts are joined to each other first on the narrow
+coverage columns, so the item rows are joined once on (policy, version, item) for codes, amounts,
+quote line and recreational detail together.
+
+Skew.  The joins on the version key and on the plan-location key are salted joins: a policy
+version holding more item rows than a threshold is split by item number over several tasks, and
+only its header and location rows are replicated.  The item-keyed joins spread a large version by
+item number on their own; adaptive execution broadcasts sides that turn out small.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.operators.audit import duplicate_keys, null_keys
+from assay.operators.joins import hot_keys, key_counts, salted_join
 from assay.operators.reconcile import ReportMeta, validation_history, validation_report
 from assay.operators.staging import (
     read_watermark,
@@ -104,8 +109,14 @@ def snapshot_sources(
 
 # --- expected build --------------------------------------------------------------------------
 
-def build_schedule_items(src: QuoteSources, source: str = GIS) -> DataFrame:
-    """The expected schedule-item table (50 columns, distinct rows) for one source system."""
+def build_schedule_items(
+    src: QuoteSources, source: str = GIS, hot_rows: int = 1_000_000, salts: int = 32
+) -> DataFrame:
+    """The expected schedule-item table (50 columns, distinct rows) for one source system.
+
+    A policy version with more than ``hot_rows`` item rows is joined to its header and plan
+    locations by ``salts`` tasks, split by item number (see :func:`salted_join`).
+    """
     items = src.pol_item_ins.where(F.col("sch_no") > 0).select(
         "pol_no", "pol_ver_dt", "pol_item_ins_no", "pol_ver_planloc_no", "sch_no", "sch_seq_no",
         "item_ins_typ", "appraisal_dt", "pol_item_desc1", "pol_item_desc2", "pol_item_desc3",
@@ -151,23 +162,34 @@ def build_schedule_items(src: QuoteSources, source: str = GIS) -> DataFrame:
         F.col("pol_ver_planloc_no").alias("p_no"), "loc_no",
     )
 
-    def on(prefix_pol: str, prefix_ver: str, prefix_item: str | None = None):
-        cond = (F.col("pol_no") == F.col(prefix_pol)) & (F.col("pol_ver_dt") == F.col(prefix_ver))
-        if prefix_item:
-            cond = cond & (F.col("pol_item_ins_no") == F.col(prefix_item))
-        return cond
+    def on(prefix_pol: str, prefix_ver: str, prefix_item: str):
+        return (
+            (F.col("pol_no") == F.col(prefix_pol))
+            & (F.col("pol_ver_dt") == F.col(prefix_ver))
+            & (F.col("pol_item_ins_no") == F.col(prefix_item))
+        )
 
+    # Versions and headers are combined first: one join of the item rows on the version key.
+    version_header = header.join(
+        versions, (F.col("h_pol_no") == F.col("v_pol_no")) & (F.col("h_ver") == F.col("v_ver")),
+        "left_semi",
+    )
+    # One count of the item rows per plan location gives the hot keys of both salted joins.
+    counts = key_counts(items, ["pol_no", "pol_ver_dt", "pol_ver_planloc_no"])
+    spread = F.col("pol_item_ins_no")
+    joined = salted_join(
+        items, version_header, [("pol_no", "h_pol_no"), ("pol_ver_dt", "h_ver")], "inner",
+        spread, hot_keys(counts, ["pol_no", "pol_ver_dt"], hot_rows), salts,
+    )
     joined = (
-        items.join(versions, on("v_pol_no", "v_ver"), "left_semi")
-        .join(header, on("h_pol_no", "h_ver"), "inner")
-        .join(lines, on("l_pol_no", "l_ver", "l_item"), "inner")
+        joined.join(lines, on("l_pol_no", "l_ver", "l_item"), "inner")
         .join(coverage, on("c_pol_no", "c_ver", "c_item"), "left")
         .join(rec, on("r_pol_no", "r_ver", "r_item"), "left")
-        .join(
-            planloc,
-            on("p_pol_no", "p_ver") & (F.col("pol_ver_planloc_no") == F.col("p_no")),
-            "left",
-        )
+    )
+    joined = salted_join(
+        joined, planloc,
+        [("pol_no", "p_pol_no"), ("pol_ver_dt", "p_ver"), ("pol_ver_planloc_no", "p_no")], "left",
+        spread, hot_keys(counts, ["pol_no", "pol_ver_dt", "pol_ver_planloc_no"], hot_rows), salts,
     )
     return apply_mapping(joined)
 
