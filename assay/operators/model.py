@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -81,29 +81,32 @@ def conform_to_model(df: DataFrame, spec: TableSpec, cut_text: bool = False) ->
     return df.select(*cols)
 
 
+def _finding(rule: str, column: str, value: Column | None) -> Column:
+    return F.struct(
+        F.lit(rule).alias("rule"),
+        F.lit(column).alias("column_name"),
+        (F.lit(None) if value is None else value).cast("string").alias("value"),
+    )
+
+
 def check_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows breaking a not-null rule, a declared length or a decimal precision, one pass.
+    """Rows breaking a not-null rule, a declared length or a decimal precision, in one pass.
 
     Output: ``table_name, rule, column_name, row_key, value`` where ``row_key`` renders the primary
-    key and ``value`` the offending value as text.
+    key and ``value`` the offending value as text.  A value fits a ``decimal(p,s)`` when it casts to
+    it without overflow.
     """
     checks = []
     for c in spec.columns:
         col = F.col(c.name)
         if not c.nullable:
-            checks.append(F.when(col.isNull(), F.struct(F.lit("not_null").alias("rule"),
-                                                       F.lit(c.name).alias("column_name"),
-                                                       F.lit(None).cast("string").alias("value"))))
+            checks.append(F.when(col.isNull(), _finding("not_null", c.name, None)))
         if c.max_length is not None:
-            checks.append(F.when(F.length(col) > c.max_length,
-                                 F.struct(F.lit("length").alias("rule"), F.lit(c.name).alias("column_name"),
-                                          col.cast("string").alias("value"))))
+            checks.append(F.when(F.length(col) > c.max_length, _finding("length", c.name, col)))
         declared = _decimal(c.sql_type)
         if declared is not None:
-            fits = col.try_cast(declared)
-            checks.append(F.when(col.isNotNull() & fits.isNull(),
-                                 F.struct(F.lit("precision").alias("rule"), F.lit(c.name).alias("column_name"),
-                                          col.cast("string").alias("value"))))
+            overflow = col.isNotNull() & col.try_cast(declared).isNull()
+            checks.append(F.when(overflow, _finding("precision", c.name, col)))
     if not checks:
         return _empty_findings(df.sparkSession)
     found = F.filter(F.array(*checks), lambda s: s.isNotNull())
@@ -211,7 +214,7 @@ def provision_model(
             f"LOCATION '{location}/{spec.name}' TBLPROPERTIES ({prop_sql})"
         )
         if rows is not None and spec.name in rows:
-            conform_to_model(rows[spec.name], spec).write.mode("append").format("parquet").insertInto(name)
+            conform_to_model(rows[spec.name], spec).write.insertInto(name, overwrite=True)
     described = []
     for spec in specs:
         name = f"{database}.{spec.name}"
