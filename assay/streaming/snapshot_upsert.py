@@ -1,15 +1,18 @@
 """Keep a latest-load-per-key snapshot current as staging loads arrive.
 
-Each micro-batch is merged into the stored snapshot: the previous version and the batch's rows
-since the cutoff are unioned and the last-loaded row per key is kept.  Every merge writes a new
-version folder and then records it in a small commit log; readers take the newest committed
-version.  Nothing is updated in place, so a reader never sees a half-written snapshot.
-
-Exactly once.  The merge of batch ``b`` always starts from the newest version committed by a
-batch before ``b``.  When the stream restarts from its checkpoint and replays batch ``b``, the
-replay recomputes the same version from the same inputs, so rows are neither lost nor doubled;
-keeping one row per key is idempotent in any case.  A row arriving late with an older load time
-never replaces a newer one, because the merge compares load times rather than arrival order.
+The snapshot is stored by version day (the day of the version date, which is part of every key),
+one folder per day and version.  Each micro-batch touches only the days its rows belong to: for
+each such day the newest committed folder and the batch's rows since the cutoff are unioned, the
+last-loaded row per key is kept, and the day is written to a new folder.  A small commit log then
+records (batch, day, folder).  Readers take, per day, the folder of the newest committed batch, so
+a reader never sees a half-written day, and a merge costs the touched days rather than the whole
+snapshot.
+
+Exactly once.  The merge of batch ``b`` always starts from folders committed by batches before
+``b``.  When the stream restarts from its checkpoint and replays batch ``b``, the replay
+recomputes the same days from the same inputs, so rows are neither lost nor doubled; keeping one
+row per key is idempotent in any case.  A row arriving late with an older load time never replaces
+a newer one, because the merge compares load times rather than arrival order.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from assay.operators.rows import first_rows_per_key
 from assay.operators.staging import since_cutoff
 
 _COMMITS = "_commits"
+_DAY = "_day"
 
 
 def _commits(spark: SparkSession, target: str) -> DataFrame | None:
@@ -34,20 +38,26 @@ def _commits(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def _version_before(spark: SparkSession, target: str, batch_id: int | None) -> str | None:
+def _day_folders(spark: SparkSession, target: str, before_batch: int | None) -> dict[str, str]:
+    """Per version day, the folder of the newest batch committed before ``before_batch``.
+
+    One entry per stored day: the list grows with the calendar, not with the rows.
+    """
     commits = _commits(spark, target)
     if commits is None:
-        return None
-    if batch_id is not None:
-        commits = commits.where(F.col("batch_id") < batch_id)
-    row = commits.orderBy(F.col("batch_id").desc()).select("path").first()
-    return None if row is None else row["path"]
+        return {}
+    if before_batch is not None:
+        commits = commits.where(F.col("batch_id") < before_batch)
+    newest = commits.groupBy("day").agg(F.max_by("path", "batch_id").alias("path"))
+    return {r["day"]: r["path"] for r in newest.collect()}
 
 
 def current_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest committed snapshot at ``target``, or ``None`` before the first merge."""
-    path = _version_before(spark, target, None)
-    return None if path is None else spark.read.parquet(path)
+    folders = _day_folders(spark, target, None)
+    if not folders:
+        return None
+    return spark.read.parquet(*folders.values())
 
 
 def merge_latest(
@@ -62,14 +72,26 @@ def merge_latest(
     """Merge one batch of loads into the snapshot at ``target`` (a ``foreachBatch`` function)."""
     spark = batch.sparkSession
     rows = batch if cutoff is None else since_cutoff(batch, version_col, cutoff)
-    previous = _version_before(spark, target, batch_id)
-    if previous is not None:
-        rows = spark.read.parquet(previous).unionByName(rows)
+    rows = rows.withColumn(_DAY, F.col(version_col).cast("date").cast("string"))
+    touched = [r[_DAY] for r in rows.select(_DAY).distinct().collect()]
+    if not touched:
+        return
+    stored = _day_folders(spark, target, batch_id)
+    previous = [stored[d] for d in touched if d in stored]
+    if previous:
+        old = spark.read.parquet(*previous).withColumn(
+            _DAY, F.col(version_col).cast("date").cast("string")
+        )
+        rows = old.unionByName(rows)
     merged = first_rows_per_key(rows, keys, [F.col(load_time).desc()])
-    path = f"{target}/v{batch_id:012d}-{uuid.uuid4().hex}"
-    merged.write.parquet(path)
-    commit = spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
-    commit.coalesce(1).write.mode("append").parquet(f"{target}/{_COMMITS}")
+    base = f"{target}/v{batch_id:012d}-{uuid.uuid4().hex}"
+    # The ranked rows stay spread by key, so a day holding most of the rows is written by many tasks.
+    merged.write.partitionBy(_DAY).parquet(base)
+    commits = spark.createDataFrame(
+        [(batch_id, d, f"{base}/{_DAY}={d}") for d in touched],
+        "batch_id long, day string, path string",
+    )
+    commits.coalesce(1).write.mode("append").parquet(f"{target}/{_COMMITS}")
 
 
 def start_snapshot_upsert(
@@ -87,8 +109,9 @@ def start_snapshot_upsert(
 ) -> StreamingQuery:
     """Stream the Parquet loads arriving in folder ``source_path`` into the snapshot at ``target``.
 
-    ``file_pattern`` limits the stream to matching file names.  ``checkpoint`` holds the stream's
-    progress; restarting with the same checkpoint resumes after the last completed batch.
+    ``keys`` must include the version column.  ``file_pattern`` limits the stream to matching file
+    names.  ``checkpoint`` holds the stream's progress; restarting with the same checkpoint resumes
+    after the last completed batch.
     """
     reader = spark.readStream.schema(schema)
     if file_pattern:
