@@ -19,6 +19,7 @@ def _rules(df):
 
 
 def test_column_rules(spark):
+    # Made-up ingredient rows for the test, each breaking one declared rule.
     rows = [(1, "cheese", 1.5, "kg"), (2, None, 1.0, "kg"), (3, "ham", 1.0, "kilograms-x"),
             (4, "oil", 100000000.0, "l")]
     found = check_columns(spark.createDataFrame(rows, ING), SPEC["ingredient"])
