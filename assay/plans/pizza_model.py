@@ -115,5 +115,9 @@ def provision(
 
 
 def audit(rows: dict[str, DataFrame]) -> DataFrame:
-    """Not-null, length, precision, primary-key and foreign-key findings over candidate rows."""
-    return audit_model(rows, PIZZA_TABLES)
+    """Not-null, length, precision, primary-key and foreign-key findings over candidate rows.
+
+    Rows are checked as they would be stored: a missing generated key is first filled from the
+    sequence, as an insert that omits it would be.
+    """
+    return audit_model(fill_generated_keys(rows), PIZZA_TABLES)

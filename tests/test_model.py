@@ -56,11 +56,7 @@ def test_valid_rows_have_no_findings_and_provision(spark):
             "labor_cost double, energy_cost double"),
         "pizza_sales": spark.createDataFrame([(None, 1, d, 2, 18.0)], SALE),
     }
-    filled = dict(rows)
-    for name in ("pizza_recipe", "production_batch", "pizza_sales"):
-        first = PIZZA_TABLES[[s.name for s in PIZZA_TABLES].index(name)].columns[0].name
-        filled[name] = rows[name].fillna({first: 1})
-    assert audit(filled).count() == 0
+    assert audit(rows).count() == 0
     location = tempfile.mkdtemp(prefix="assay-model-")
     described = provision(spark, location, rows, database="pizza_model_test")
     counts = {r.table_name: r.row_count for r in described.collect()}
