@@ -8,6 +8,7 @@ import pytest
 
 from assay.plans import posts, quote_jobs
 from assay.sources import append_rows, read_table, replace_table, write_bucketed
+from tests.test_plans import plan_of
 
 
 def test_replace_refuses_its_own_source(spark):
@@ -48,8 +49,7 @@ def test_clustered_posts_join_on_user_without_shuffle(spark, data_dir):
     a = posts.post_table_clustered_copy(spark, data_dir, buckets=4, table="posts_by_user_a")
     b = posts.post_table_clustered_copy(spark, data_dir, buckets=4, table="posts_by_user_b")
     joined = a.join(b, "user_id").groupBy("user_id").count()
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning(user_id" not in plan
+    assert "Exchange hashpartitioning(user_id" not in plan_of(joined)
     assert a.count() == read_table(spark, data_dir, "influencer_instagram").count()
 
 
