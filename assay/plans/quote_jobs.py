@@ -330,7 +330,7 @@ def coverage_amount_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataF
     schema = _t(spark, data_dir, "pol_cov_amts").schema
     # A stream's checkpoint belongs to its source folder, so each folder keeps its own snapshot.
     source_id = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    target = scratch_path(spark, "streams", f"coverage_amount_snapshot-{source_id}")
+    target = scratch_path(spark, "streams", f"coverage_amount_by_month-{source_id}")
     query = start_snapshot_upsert(
         spark, data_dir, schema, target, f"{target}/_checkpoint",
         keys=list(SNAPSHOTS["coverage_amount_latest_snapshot"][1]), cutoff=REFERENCE_CUTOFF,

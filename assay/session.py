@@ -17,16 +17,20 @@ def scratch_root(spark: SparkSession) -> str:
     none gets a fresh temporary folder of its own, registered as its checkpoint directory.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root:
+        return root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception as exc:  # sessions without a local context (Spark Connect) must configure it
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder") from exc
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, S3, ...)"
             )
         root = tempfile.mkdtemp(prefix="assay-")
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,16 +1,16 @@
 """Keep a latest-load-per-key snapshot current as staging loads arrive.
 
-The snapshot is stored by version day (the day of the version date, which is part of every key),
-one folder per day and version.  Each micro-batch touches only the days its rows belong to: for
-each such day the newest committed folder and the batch's rows since the cutoff are unioned, the
-last-loaded row per key is kept, and the day is written to a new folder.  A small commit log then
-records (batch, day, folder).  Readers take, per day, the folder of the newest committed batch, so
-a reader never sees a half-written day, and a merge costs the touched days rather than the whole
-snapshot.
+The snapshot is stored by version month (the month of the version date, which is part of every
+key, so a key never spans two months), one folder per month and batch.  Each micro-batch touches
+only the months its rows belong to: for each such month the newest committed folder and the
+batch's rows since the cutoff are unioned, the last-loaded row per key is kept, and the month is
+written to a new folder.  A small commit log then records (batch, month, folder).  Readers take,
+per month, the folder of the newest committed batch, so a reader never sees a half-written month,
+and a merge costs the touched months rather than the whole snapshot.
 
 Exactly once.  The merge of batch ``b`` always starts from folders committed by batches before
 ``b``.  When the stream restarts from its checkpoint and replays batch ``b``, the replay
-recomputes the same days from the same inputs, so rows are neither lost nor doubled; keeping one
+recomputes the same months from the same inputs, so rows are neither lost nor doubled; keeping one
 row per key is idempotent in any case.  A row arriving late with an older load time never replaces
 a newer one, because the merge compares load times rather than arrival order.
 """
@@ -28,7 +28,7 @@ from assay.operators.rows import first_rows_per_key
 from assay.operators.staging import since_cutoff
 
 _COMMITS = "_commits"
-_DAY = "_day"
+_PERIOD = "_month"
 
 
 def _commits(spark: SparkSession, target: str) -> DataFrame | None:
@@ -38,23 +38,23 @@ def _commits(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def _day_folders(spark: SparkSession, target: str, before_batch: int | None) -> dict[str, str]:
-    """Per version day, the folder of the newest batch committed before ``before_batch``.
+def _period_folders(spark: SparkSession, target: str, before_batch: int | None) -> dict[str, str]:
+    """Per version month, the folder of the newest batch committed before ``before_batch``.
 
-    One entry per stored day: the list grows with the calendar, not with the rows.
+    One entry per stored month: the list grows with the calendar, not with the rows.
     """
     commits = _commits(spark, target)
     if commits is None:
         return {}
     if before_batch is not None:
         commits = commits.where(F.col("batch_id") < before_batch)
-    newest = commits.groupBy("day").agg(F.max_by("path", "batch_id").alias("path"))
-    return {r["day"]: r["path"] for r in newest.collect()}
+    newest = commits.groupBy("month").agg(F.max_by("path", "batch_id").alias("path"))
+    return {r["month"]: r["path"] for r in newest.collect()}
 
 
 def current_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest committed snapshot at ``target``, or ``None`` before the first merge."""
-    folders = _day_folders(spark, target, None)
+    folders = _period_folders(spark, target, None)
     if not folders:
         return None
     return spark.read.parquet(*folders.values())
@@ -72,24 +72,24 @@ def merge_latest(
     """Merge one batch of loads into the snapshot at ``target`` (a ``foreachBatch`` function)."""
     spark = batch.sparkSession
     rows = batch if cutoff is None else since_cutoff(batch, version_col, cutoff)
-    rows = rows.withColumn(_DAY, F.col(version_col).cast("date").cast("string"))
-    touched = [r[_DAY] for r in rows.select(_DAY).distinct().collect()]
+    rows = rows.withColumn(_PERIOD, F.date_format(F.col(version_col), "yyyy-MM"))
+    touched = [r[_PERIOD] for r in rows.select(_PERIOD).distinct().collect()]
     if not touched:
         return
-    stored = _day_folders(spark, target, batch_id)
+    stored = _period_folders(spark, target, batch_id)
     previous = [stored[d] for d in touched if d in stored]
     if previous:
         old = spark.read.parquet(*previous).withColumn(
-            _DAY, F.col(version_col).cast("date").cast("string")
+            _PERIOD, F.date_format(F.col(version_col), "yyyy-MM")
         )
         rows = old.unionByName(rows)
     merged = first_rows_per_key(rows, keys, [F.col(load_time).desc()])
     base = f"{target}/v{batch_id:012d}-{uuid.uuid4().hex}"
-    # The ranked rows stay spread by key, so a day holding most of the rows is written by many tasks.
-    merged.write.partitionBy(_DAY).parquet(base)
+    # The ranked rows stay spread by key, so a month holding most rows is written by many tasks.
+    merged.write.partitionBy(_PERIOD).parquet(base)
     commits = spark.createDataFrame(
-        [(batch_id, d, f"{base}/{_DAY}={d}") for d in touched],
-        "batch_id long, day string, path string",
+        [(batch_id, d, f"{base}/{_PERIOD}={d}") for d in touched],
+        "batch_id long, month string, path string",
     )
     commits.coalesce(1).write.mode("append").parquet(f"{target}/{_COMMITS}")
 
