@@ -23,17 +23,6 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame
     return per_key.where(F.col("_rows") > hot_rows).select(*keys)
 
 
-def _flag(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """``df`` with ``_is_hot`` set on rows whose ``keys`` are among ``hot`` (a broadcast)."""
-    tagged = hot.toDF(*[f"_hot{i}" for i in range(len(keys))]).withColumn("_is_hot", F.lit(True))
-    cond = None
-    for i, k in enumerate(keys):
-        term = df[k] == tagged[f"_hot{i}"]
-        cond = term if cond is None else cond & term
-    flagged = df.join(F.broadcast(tagged), cond, "left")
-    return flagged.drop(*[f"_hot{i}" for i in range(len(keys))])
-
-
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -54,25 +43,35 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    tagged = hot.select(
+        *[F.col(c).alias(f"_hot{i}") for i, c in enumerate(hot.columns)],
+        F.lit(True).alias("_is_hot"),
+    )
+
+    def flagged(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        cond = None
+        for i, k in enumerate(keys):
+            term = df[k] == tagged[f"_hot{i}"]
+            cond = term if cond is None else cond & term
+        return df.join(F.broadcast(tagged), cond, "left")
+
     left_keys = [lk for lk, _ in on]
-    right_keys = [rk for _, rk in on]
     any_null = None
     for k in left_keys:
         term = F.col(k).isNull()
         any_null = term if any_null is None else any_null | term
+    is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
     part = F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")
-    lsalted = _flag(left, left_keys, hot).withColumn(
-        "_salt", F.when(F.col("_is_hot") | any_null, part).otherwise(F.lit(0))
-    ).drop("_is_hot")
-    rsalted = _flag(right, right_keys, hot).withColumn(
-        "_rsalt",
-        F.explode(
-            F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    ).drop("_is_hot")
+    lsalted = flagged(left, left_keys).select(
+        *[left[c] for c in left.columns],
+        F.when(is_hot | any_null, part).otherwise(F.lit(0)).alias("_salt"),
+    )
+    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    rsalted = flagged(right, [rk for _, rk in on]).select(
+        *[right[c] for c in right.columns], F.explode(replicas).alias("_rsalt")
+    )
     cond = lsalted["_salt"] == rsalted["_rsalt"]
     for lk, rk in on:
         cond = cond & (lsalted[lk] == rsalted[rk])
-    return lsalted.join(rsalted, cond, how).drop("_salt", "_rsalt")
+    joined = lsalted.join(rsalted, cond, how)
+    return joined.select(*[lsalted[c] for c in left.columns], *[rsalted[c] for c in right.columns])
