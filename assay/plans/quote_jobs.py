@@ -48,7 +48,7 @@ from assay.plans.quote_model import (
 )
 from assay.plans.schedule_items import (
     GIS,
-    REFERENCE_CUTOFF,
+    DEFAULT_CUTOFF,
     SNAPSHOTS,
     TEST_NAME,
     QuoteSources,
@@ -257,7 +257,7 @@ def staging_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = SNAPSHOTS[name][0]
-    snap = staging_snapshot(_t(spark, data_dir, table), name, REFERENCE_CUTOFF)
+    snap = staging_snapshot(_t(spark, data_dir, table), name, DEFAULT_CUTOFF)
     return replace_table(snap, scratch_path(spark, "snapshots", name))
 
 
@@ -274,7 +274,7 @@ def item_first_load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_first_load_snapshot_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-loaded item row per policy, version date and item number since the cutoff."""
     return staging_snapshot(
-        _t(spark, data_dir, "pol_item_ins"), "item_first_load_snapshot", REFERENCE_CUTOFF,
+        _t(spark, data_dir, "pol_item_ins"), "item_first_load_snapshot", DEFAULT_CUTOFF,
         with_policy=True,
     )
 
@@ -296,13 +296,13 @@ def recreational_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFram
 
 def staging_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five snapshots, replacing an earlier run's, and count each one's rows."""
-    _, counts = refresh_snapshots(spark, QuoteSources.read(spark, data_dir), REFERENCE_CUTOFF)
+    _, counts = refresh_snapshots(spark, QuoteSources.read(spark, data_dir), DEFAULT_CUTOFF)
     return counts
 
 
 def policy_version_transaction_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per policy version since the cutoff, kept when its transaction type is 22 to 24."""
-    versions = since_cutoff(_t(spark, data_dir, "pol_ver"), "pol_ver_dt", REFERENCE_CUTOFF)
+    versions = since_cutoff(_t(spark, data_dir, "pol_ver"), "pol_ver_dt", DEFAULT_CUTOFF)
     one = any_row_per_key(versions, VERSION)
     return one.where(F.col("pol_tx_typ").isin("22", "23", "24"))
 
@@ -333,7 +333,7 @@ def coverage_amount_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataF
     target = scratch_path(spark, "streams", f"coverage_amount_by_month-{source_id}")
     query = start_snapshot_upsert(
         spark, data_dir, schema, target, f"{target}/_checkpoint",
-        keys=list(SNAPSHOTS["coverage_amount_latest_snapshot"][1]), cutoff=REFERENCE_CUTOFF,
+        keys=list(SNAPSHOTS["coverage_amount_latest_snapshot"][1]), cutoff=DEFAULT_CUTOFF,
         file_pattern="pol_cov_amts.parquet",
     )
     query.awaitTermination()
@@ -352,7 +352,7 @@ def schedule_item_expected_build(spark: SparkSession, data_dir: str) -> DataFram
 
 def schedule_item_expected_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected GIS schedule-item table rebuilt from the five staging snapshots."""
-    src = snapshot_sources(QuoteSources.read(spark, data_dir), REFERENCE_CUTOFF, with_policy=True)
+    src = snapshot_sources(QuoteSources.read(spark, data_dir), DEFAULT_CUTOFF, with_policy=True)
     return build_schedule_items(src, GIS)
 
 

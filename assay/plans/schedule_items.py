@@ -45,7 +45,8 @@ from assay.plans.quote_model import (
 from assay.sources import append_rows, read_table, replace_table
 from assay.session import scratch_path
 
-REFERENCE_CUTOFF = dt.date(2024, 3, 15)
+# Version dates before this day are out of scope for the schedule-item check.
+DEFAULT_CUTOFF = dt.date(2024, 3, 15)
 GIS = "GIS"
 TEST_NAME = "intg_quote.Quote_Line"
 
@@ -73,7 +74,7 @@ class QuoteSources:
 
 # --- staging snapshots -----------------------------------------------------------------------
 
-# name -> (staging table, rank key as the procedure writes it, keep latest load?)
+# name -> (staging table, rank key, keep the latest load rather than the first?)
 SNAPSHOTS: dict[str, tuple[str, list[str], bool]] = {
     "planloc_first_load_snapshot": ("pol_ver_planloc", ["pol_ver_dt", "pol_ver_planloc_no"], False),
     "item_first_load_snapshot": ("pol_item_ins", ["pol_item_ins_no", "pol_ver_dt"], False),
@@ -84,7 +85,7 @@ SNAPSHOTS: dict[str, tuple[str, list[str], bool]] = {
 
 
 def staging_snapshot(
-    df: DataFrame, name: str, cutoff=REFERENCE_CUTOFF, with_policy: bool = False
+    df: DataFrame, name: str, cutoff=DEFAULT_CUTOFF, with_policy: bool = False
 ) -> DataFrame:
     """One named snapshot of a staging table since ``cutoff`` (rank column ``rnb`` kept).
 
@@ -98,7 +99,7 @@ def staging_snapshot(
 
 
 def snapshot_sources(
-    src: QuoteSources, cutoff=REFERENCE_CUTOFF, with_policy: bool = True
+    src: QuoteSources, cutoff=DEFAULT_CUTOFF, with_policy: bool = True
 ) -> QuoteSources:
     """The sources with the five staging tables replaced by their snapshots (rank column dropped)."""
     out = dict(src.__dict__)
@@ -213,7 +214,7 @@ class ValidationResult:
 
 
 def refresh_snapshots(
-    spark: SparkSession, src: QuoteSources, cutoff=REFERENCE_CUTOFF, with_policy: bool = False,
+    spark: SparkSession, src: QuoteSources, cutoff=DEFAULT_CUTOFF, with_policy: bool = False,
     folder: str | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Store the five staging snapshots as scratch tables, replacing an earlier run's.
@@ -240,7 +241,7 @@ def run_validation(
     *,
     job: str = "sp_validate_quote_line_schedule",
     zone: str = "QA",
-    cutoff=REFERENCE_CUTOFF,
+    cutoff=DEFAULT_CUTOFF,
     source: str = GIS,
     test_name: str = TEST_NAME,
     executed_by: str | None = None,
