@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.functions import MAX_DATE, on_day, text_of
 from assay.operators.audit import (
     duplicate_keys,
+    key_checks,
     length_violations,
     null_keys,
     orphan_rows,
@@ -37,7 +38,6 @@ from assay.operators.staging import (
     since_cutoff,
     source_slice,
 )
-from assay.operators.rows import repeat_rows
 from assay.operators.surrogate import assign_surrogate_keys
 from assay.plans.quote_model import (
     BUSINESS_KEY,
@@ -362,48 +362,6 @@ def expected_business_key_checks(spark: SparkSession, data_dir: str) -> DataFram
     return key_checks(expected, BUSINESS_KEY)
 
 
-def key_checks(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Duplicate keys (with counts) and rows with a null key part, from one aggregation.
-
-    Rows are counted per key and input partition (combined map-side).  A window over those counts
-    (at most one row per key and partition) gives each key's total: a key with several rows yields
-    one duplicate finding; a key with a null part yields one finding per row, re-expanded from the
-    per-partition counts spread over (key, partition), so a null key holding many rows is never
-    expanded by one task.  The table is read once.
-    """
-    spark = df.sparkSession
-    counts = (
-        df.select(*keys, F.spark_partition_id().alias("_pid"))
-        .groupBy(*keys, "_pid")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    per_key = Window.partitionBy(*keys)
-    counts = counts.withColumns(
-        {"_total": F.sum("_n").over(per_key), "_lead": F.col("_pid") == F.min("_pid").over(per_key)}
-    )
-    has_null = None
-    for k in keys:
-        term = F.col(k).isNull()
-        has_null = term if has_null is None else has_null | term
-    total = F.col("_total")
-    findings = F.filter(
-        F.array(
-            F.when((total > 1) & F.col("_lead"), F.struct(
-                F.lit("duplicate_key").alias("check"), total.alias("row_count"),
-                F.lit(1).cast("long").alias("copies"))),
-            F.when(has_null, F.struct(
-                F.lit("null_key_part").alias("check"), F.lit(None).cast("long").alias("row_count"),
-                F.col("_n").alias("copies"))),
-        ),
-        lambda f: f.isNotNull(),
-    )
-    exploded = counts.select(*keys, "_pid", F.explode(findings).alias("_f"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = exploded.repartition(parts, *[F.col(k) for k in keys], F.col("_pid"))
-    flat = spread.select("_f.check", *keys, "_f.row_count", "_f.copies")
-    return repeat_rows(flat, "copies")
-
-
 def _run_time(spark: SparkSession, run_time: dt.datetime | None) -> dt.datetime:
     if run_time is not None:
         return run_time

@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from assay.operators.reconcile import reconcile
-from assay.plans.quote_jobs import key_checks
+from assay.operators.audit import key_checks
 from assay.plans.quote_model import BUSINESS_KEY, COMPARED_COLUMNS, MATCH_KEY, SCHEDULE_ITEM_COLUMNS
 from assay.plans.schedule_items import QuoteSources, run_validation
 from assay.sources import read_table
