@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from assay.plans import posts, quote_jobs
 from assay.session import local_session
 
@@ -20,8 +22,10 @@ def jobs() -> dict[str, object]:
     found = {}
     for module in (posts, quote_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            takes_folder = list(sig.parameters)[:2] == ["spark", "data_dir"]
+            if fn.__module__ == module.__name__ and takes_folder and returns_frame:
                 found[name] = fn
     return found
 
