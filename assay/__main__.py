@@ -25,7 +25,8 @@ def jobs() -> dict[str, object]:
             sig = inspect.signature(fn)
             returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
             takes_folder = list(sig.parameters)[:2] == ["spark", "data_dir"]
-            if fn.__module__ == module.__name__ and takes_folder and returns_frame:
+            public = not name.startswith("_")
+            if public and fn.__module__ == module.__name__ and takes_folder and returns_frame:
                 found[name] = fn
     return found
 
