@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from assay.session import scratch_root
+
 TABLES = [
     "influencer_instagram", "influencer_youtube", "pol_ver", "pol_item_ins", "pol_ver_planloc",
     "pol_cov_coding", "pol_cov_amts", "ii_rec", "quote_header", "quote_line",
@@ -24,17 +25,16 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="assay-test-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("assay-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", ckpt)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    scratch_root(session)  # the configured checkpoint folder, or a temporary one when unset
     yield session
     session.stop()
 
