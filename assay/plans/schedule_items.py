@@ -242,6 +242,7 @@ def run_validation(
     job: str = "sp_validate_quote_line_schedule",
     zone: str = "QA",
     cutoff=DEFAULT_CUTOFF,
+    since_watermark: bool = False,
     source: str = GIS,
     test_name: str = TEST_NAME,
     executed_by: str | None = None,
@@ -250,8 +251,10 @@ def run_validation(
 ) -> ValidationResult:
     """The whole schedule-item check for one source system.
 
-    1. read the job's watermark; it is reported, never advanced, and the run filters by ``cutoff``;
-    2. snapshot the five staging tables since ``cutoff`` and store them (keys include the policy
+    1. read the job's watermark; it is reported and never advanced.  The run keeps versions from
+       ``cutoff`` on, or, with ``since_watermark``, from the watermark's day on (an incremental
+       run that restarts where the last extract ended; ``control`` is then required);
+    2. snapshot the five staging tables since the cutoff and store them (keys include the policy
        number, so policies never collapse);
     3. rebuild the expected table from the snapshots and persist it for the checks that reuse it;
     4. slice the loaded table to ``source`` with the same cutoff and store that copy;
@@ -260,6 +263,10 @@ def run_validation(
     7. return the log's history for ``test_name``.
     """
     watermark = None if control is None else read_watermark(control, job, zone)
+    if since_watermark:
+        if watermark is None:
+            raise ValueError("since_watermark needs the job-control table")
+        cutoff = watermark.scalar()
     stored, counts = refresh_snapshots(spark, src, cutoff, with_policy=True)
     snap_src = QuoteSources(**dict(src.__dict__))
     for name, (table, _, _) in SNAPSHOTS.items():

@@ -53,3 +53,22 @@ def test_run_twice_logs_two_reports(spark, data_dir):
     dup = {tuple(r[:3]) for r in second.actual_duplicate_keys.collect()}
     assert dup == {tuple(r) for r in second.actual.groupBy(*BUSINESS_KEY).count()
                    .where("count > 1").select(*BUSINESS_KEY).collect()}
+
+
+def test_incremental_run_uses_the_watermark_day(spark, data_dir):
+    src = QuoteSources.read(spark, data_dir)
+    loaded = read_table(spark, data_dir, "quote_line_schedule_item")
+    control = read_table(spark, data_dir, "job_last_run")
+    log = tempfile.mkdtemp(prefix="assay-log-") + "/validation_log"
+    when = dt.datetime(2024, 7, 1)
+    incremental = run_validation(spark, src, loaded, control, since_watermark=True, run_time=when,
+                                 log_path=log)
+    mark = incremental.watermark.first()[0]
+    counts = {r.snapshot: r.row_count for r in incremental.snapshot_counts.collect()}
+    report = incremental.history.first()
+    fixed = run_validation(spark, src, loaded, control, cutoff=mark.date(), run_time=when,
+                           log_path=log + "-fixed")
+    assert counts == {r.snapshot: r.row_count for r in fixed.snapshot_counts.collect()}
+    assert tuple(report) == tuple(fixed.history.first())
+    assert all(r.Record_Effective_Date >= dt.datetime.combine(mark.date(), dt.time())
+               for r in fixed.actual.select("Record_Effective_Date").collect())
