@@ -23,26 +23,31 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame
     return per_key.where(F.col("_rows") > hot_rows).select(*keys)
 
 
-def salted_join(
+def salted_joins(
     left: DataFrame,
-    right: DataFrame,
-    on: Sequence[tuple[str, str]],
-    how: str,
+    rights: Sequence[tuple[DataFrame, Sequence[tuple[str, str]], str]],
     spread: Column,
     hot: DataFrame,
     salts: int = 32,
 ) -> DataFrame:
-    """``left.join(right, left[l] == right[r] for (l, r) in on, how)`` split on hot keys.
+    """A chain of equi-joins of ``left`` on the same left keys, split on hot keys.
 
-    ``hot`` lists the hot keys (columns in the order of ``on``), typically from :func:`hot_keys`.
-    Left rows of a hot key are split into ``salts`` parts by ``spread`` (a column that varies
-    within the key, hashed) and the right rows of that key are replicated once per part, so the
-    key is joined by ``salts`` tasks instead of one.  Other keys join as usual.  Left rows with a
-    null key part match nothing and are spread the same way.  Supported for ``inner`` and ``left``
-    joins, whose results are unchanged by the split.
+    ``rights`` lists ``(right, on, how)``; every ``on`` pairs the same left key columns, in the
+    same order, with that right side's columns.  ``hot`` lists the hot keys (columns in the order
+    of the left keys), typically from :func:`hot_keys`.  Left rows of a hot key are split into
+    ``salts`` parts by ``spread`` (hashed; it should vary within a key and be deterministic, so a
+    retried task places every row as before), and each right side's rows of that key are
+    replicated once per part.  All joins of the chain share the salt, so they stay co-partitioned
+    and the left rows are shuffled once.  Other keys join as usual.  Left rows with a null key
+    part match nothing and are spread the same way.  Only ``inner`` and ``left`` joins, whose
+    results the split does not change.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
+    left_keys = [lk for lk, _ in rights[0][1]]
+    for _, on, how in rights:
+        if how not in ("inner", "left"):
+            raise ValueError("salted joins support inner and left joins")
+        if [lk for lk, _ in on] != left_keys:
+            raise ValueError("every join of a salted chain must use the same left keys")
     tagged = hot.select(
         *[F.col(c).alias(f"_hot{i}") for i, c in enumerate(hot.columns)],
         F.lit(True).alias("_is_hot"),
@@ -55,23 +60,40 @@ def salted_join(
             cond = term if cond is None else cond & term
         return df.join(F.broadcast(tagged), cond, "left")
 
-    left_keys = [lk for lk, _ in on]
     any_null = None
     for k in left_keys:
         term = F.col(k).isNull()
         any_null = term if any_null is None else any_null | term
     is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
     part = F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")
-    lsalted = flagged(left, left_keys).select(
+    out = flagged(left, left_keys).select(
         *[left[c] for c in left.columns],
         F.when(is_hot | any_null, part).otherwise(F.lit(0)).alias("_salt"),
     )
     replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    rsalted = flagged(right, [rk for _, rk in on]).select(
-        *[right[c] for c in right.columns], F.explode(replicas).alias("_rsalt")
-    )
-    cond = lsalted["_salt"] == rsalted["_rsalt"]
-    for lk, rk in on:
-        cond = cond & (lsalted[lk] == rsalted[rk])
-    joined = lsalted.join(rsalted, cond, how)
-    return joined.select(*[lsalted[c] for c in left.columns], *[rsalted[c] for c in right.columns])
+    for right, on, how in rights:
+        rsalted = flagged(right, [rk for _, rk in on]).select(
+            *[right[c] for c in right.columns], F.explode(replicas).alias("_rsalt")
+        )
+        cond = out["_salt"] == rsalted["_rsalt"]
+        for lk, rk in on:
+            cond = cond & (out[lk] == rsalted[rk])
+        kept = [out[c] for c in out.columns]
+        out = out.join(rsalted, cond, how).select(*kept, *[rsalted[c] for c in right.columns])
+    return out.drop("_salt")
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[tuple[str, str]],
+    how: str,
+    spread: Column,
+    hot: DataFrame,
+    salts: int = 32,
+) -> DataFrame:
+    """``left.join(right, left[l] == right[r] for (l, r) in on, how)`` split on hot keys.
+
+    The one-join case of :func:`salted_joins`.
+    """
+    return salted_joins(left, [(right, on, how)], spread, hot, salts)

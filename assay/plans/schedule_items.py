@@ -13,10 +13,10 @@ shuffle of the wide rows.  Coverage codes and amounts are joined to each other f
 coverage columns, so the item rows are joined once on (policy, version, item) for codes, amounts,
 quote line and recreational detail together.
 
-Skew.  The joins on the version key and on the plan-location key are salted joins: a policy
-version holding more item rows than a threshold is split by item number over several tasks, and
-only its header and location rows are replicated.  The item-keyed joins spread a large version by
-item number on their own; adaptive execution broadcasts sides that turn out small.
+Skew.  Every join of the item rows is a salted join: a version, item or plan location holding
+more item rows than a threshold is split over several tasks, and only its rows on the other side
+are replicated.  The three item-keyed joins share one salt, so they stay co-partitioned.
+Adaptive execution broadcasts sides that turn out small.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.operators.audit import duplicate_keys, null_keys
-from assay.operators.joins import hot_keys, key_counts, salted_join
+from assay.operators.joins import hot_keys, key_counts, salted_join, salted_joins
 from assay.operators.reconcile import ReportMeta, validation_history, validation_report
 from assay.operators.staging import (
     read_watermark,
@@ -115,13 +115,13 @@ def build_schedule_items(
 ) -> DataFrame:
     """The expected schedule-item table (50 columns, distinct rows) for one source system.
 
-    A policy version with more than ``hot_rows`` item rows is joined to its header and plan
-    locations by ``salts`` tasks, split by item number (see :func:`salted_join`).
+    A key (version, item or plan location) with more than ``hot_rows`` item rows is joined by
+    ``salts`` tasks (see :func:`salted_joins`).
     """
     items = src.pol_item_ins.where(F.col("sch_no") > 0).select(
         "pol_no", "pol_ver_dt", "pol_item_ins_no", "pol_ver_planloc_no", "sch_no", "sch_seq_no",
         "item_ins_typ", "appraisal_dt", "pol_item_desc1", "pol_item_desc2", "pol_item_desc3",
-        "pol_item_desc4",
+        "pol_item_desc4", "audit_stage_insert_time",
     )
     versions = src.pol_ver.select(
         F.col("pol_no").alias("v_pol_no"), F.col("pol_ver_dt").alias("v_ver")
@@ -163,29 +163,32 @@ def build_schedule_items(
         F.col("pol_ver_planloc_no").alias("p_no"), "loc_no",
     )
 
-    def on(prefix_pol: str, prefix_ver: str, prefix_item: str):
-        return (
-            (F.col("pol_no") == F.col(prefix_pol))
-            & (F.col("pol_ver_dt") == F.col(prefix_ver))
-            & (F.col("pol_item_ins_no") == F.col(prefix_item))
-        )
-
     # Versions and headers are combined first: one join of the item rows on the version key.
     version_header = header.join(
         versions, (F.col("h_pol_no") == F.col("v_pol_no")) & (F.col("h_ver") == F.col("v_ver")),
         "left_semi",
     )
-    # One count of the item rows per plan location gives the hot keys of both salted joins.
-    counts = key_counts(items, ["pol_no", "pol_ver_dt", "pol_ver_planloc_no"])
-    spread = F.col("pol_item_ins_no")
+    # One count of the item rows gives the hot keys of every salted join.  The spread is fixed
+    # at the scan (item, load time, input partition), so a retried task salts rows as before and
+    # even exact copies of one item are split across input partitions.
+    items = items.withColumn(
+        "_spread", F.xxhash64("pol_item_ins_no", "audit_stage_insert_time", F.spark_partition_id())
+    )
+    counts = key_counts(items, ["pol_no", "pol_ver_dt", "pol_item_ins_no", "pol_ver_planloc_no"])
+    spread = F.col("_spread")
     joined = salted_join(
         items, version_header, [("pol_no", "h_pol_no"), ("pol_ver_dt", "h_ver")], "inner",
         spread, hot_keys(counts, ["pol_no", "pol_ver_dt"], hot_rows), salts,
     )
-    joined = (
-        joined.join(lines, on("l_pol_no", "l_ver", "l_item"), "inner")
-        .join(coverage, on("c_pol_no", "c_ver", "c_item"), "left")
-        .join(rec, on("r_pol_no", "r_ver", "r_item"), "left")
+    item_key = ["pol_no", "pol_ver_dt", "pol_item_ins_no"]
+    joined = salted_joins(
+        joined,
+        [
+            (lines, list(zip(item_key, ["l_pol_no", "l_ver", "l_item"])), "inner"),
+            (coverage, list(zip(item_key, ["c_pol_no", "c_ver", "c_item"])), "left"),
+            (rec, list(zip(item_key, ["r_pol_no", "r_ver", "r_item"])), "left"),
+        ],
+        spread, hot_keys(counts, item_key, hot_rows), salts,
     )
     joined = salted_join(
         joined, planloc,
