@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from assay.operators.joins import hot_keys, key_counts, salted_join
+from assay.operators.joins import hot_keys, key_counts, salted_join, salted_joins
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,24 @@ def test_salted_equals_plain(sides, how, hot_rows):
 def test_hot_keys_are_bounded_by_threshold(sides):
     big, _ = sides
     assert [r.k for r in hot_keys(key_counts(big, ["k"]), ["k"], 1000).collect()] == [1]
+
+
+@pytest.mark.parametrize("hot_rows", [0, 100, 10**9])
+def test_salted_chain_equals_plain_chain(spark, sides, hot_rows):
+    big, small = sides
+    other = spark.createDataFrame([(1, 10), (2, 20), (1, 11)], "ok long, extra long")
+    plain = big.join(small, big["k"] == small["rk"], "inner").join(other, big["k"] == other["ok"], "left")
+    hot = hot_keys(key_counts(big, ["k"]), ["k"], hot_rows)
+    chained = salted_joins(
+        big, [(small, [("k", "rk")], "inner"), (other, [("k", "ok")], "left")], F.col("v"), hot, salts=3
+    )
+    assert chained.columns == plain.columns
+    assert Counter(tuple(r) for r in chained.collect()) == Counter(tuple(r) for r in plain.collect())
+
+
+def test_chain_rejects_different_left_keys(sides):
+    big, small = sides
+    hot = hot_keys(key_counts(big, ["k"]), ["k"], 10)
+    with pytest.raises(ValueError):
+        salted_joins(big, [(small, [("k", "rk")], "inner"), (small, [("v", "rk")], "left")],
+                     F.col("v"), hot)
