@@ -51,6 +51,7 @@ def test_no_python_and_no_pair_join(spark, sf_dir, job):
     plan = plan_of(job(spark, sf_dir))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
 
 
 def test_cutoff_reaches_the_scan(spark, sf_dir):
