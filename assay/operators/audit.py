@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assay.operators.joins import hot_keys, key_counts, salted_joins
 from assay.operators.rows import repeat_rows
 
 
@@ -34,13 +35,16 @@ def orphan_rows(
     parent: DataFrame,
     on: Sequence[tuple[str, str]],
     parent_filter: Column | None = None,
+    hot_rows: int | None = 1_000_000,
+    salts: int = 32,
 ) -> DataFrame:
     """Child rows whose key, every part non-null, has no parent row with an equal key.
 
     ``on`` pairs child and parent column names.  Keys compare exactly.  Child rows with a null key
     part are not checked (a nullable foreign key is valid).  The parent side is reduced to its
-    distinct keys first, which is combined map-side and shares the join's shuffle; when the key set
-    turns out small at run time, adaptive execution broadcasts it instead.
+    distinct keys first (combined map-side), so a parent key repeated many times costs one row.
+    A child key with more than ``hot_rows`` rows is checked by ``salts`` tasks (see
+    :func:`salted_joins`); ``hot_rows=None`` gives a plain anti-join.
     """
     child_cols = [c for c, _ in on]
     parent_cols = [p for _, p in on]
@@ -49,11 +53,20 @@ def orphan_rows(
         checked = checked.where(F.col(c).isNotNull())
     keys = parent if parent_filter is None else parent.where(parent_filter)
     keys = keys.select(*[F.col(p).alias(f"_pk{i}") for i, p in enumerate(parent_cols)]).distinct()
-    cond = None
-    for i, c in enumerate(child_cols):
-        term = checked[c] == keys[f"_pk{i}"]
-        cond = term if cond is None else cond & term
-    return checked.join(keys, cond, "left_anti")
+    pairs = [(c, f"_pk{i}") for i, c in enumerate(child_cols)]
+    if hot_rows is None:
+        cond = None
+        for c, pk in pairs:
+            term = checked[c] == keys[pk]
+            cond = term if cond is None else cond & term
+        return checked.join(keys, cond, "left_anti")
+    # The spread is fixed at the child's scan (row values and input partition), so a retried task
+    # places every row as before and even exact copies are split across input partitions.
+    spread = F.xxhash64(*[F.col(c) for c in checked.columns], F.spark_partition_id())
+    tagged = checked.withColumn("_spread", spread)
+    hot = hot_keys(key_counts(tagged, child_cols), child_cols, hot_rows)
+    out = salted_joins(tagged, [(keys, pairs, "left_anti")], F.col("_spread"), hot, salts)
+    return out.drop("_spread")
 
 
 def length_violations(

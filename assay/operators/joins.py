@@ -39,13 +39,14 @@ def salted_joins(
     retried task places every row as before), and each right side's rows of that key are
     replicated once per part.  All joins of the chain share the salt, so they stay co-partitioned
     and the left rows are shuffled once.  Other keys join as usual.  Left rows with a null key
-    part match nothing and are spread the same way.  Only ``inner`` and ``left`` joins, whose
-    results the split does not change.
+    part match nothing and are spread the same way.  Supported joins are ``inner``, ``left``,
+    ``left_semi`` and ``left_anti``: each left row meets every right row of its key in its own
+    part, so the split changes no result.
     """
     left_keys = [lk for lk, _ in rights[0][1]]
     for _, on, how in rights:
-        if how not in ("inner", "left"):
-            raise ValueError("salted joins support inner and left joins")
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError("salted joins support inner, left, left_semi and left_anti joins")
         if [lk for lk, _ in on] != left_keys:
             raise ValueError("every join of a salted chain must use the same left keys")
     tagged = hot.select(
@@ -79,7 +80,8 @@ def salted_joins(
         for lk, rk in on:
             cond = cond & (out[lk] == rsalted[rk])
         kept = [out[c] for c in out.columns]
-        out = out.join(rsalted, cond, how).select(*kept, *[rsalted[c] for c in right.columns])
+        extra = [] if how in ("left_semi", "left_anti") else [rsalted[c] for c in right.columns]
+        out = out.join(rsalted, cond, how).select(*kept, *extra)
     return out.drop("_salt")
 
 

@@ -21,7 +21,7 @@ def sides(spark):
     return big, small
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot_rows", [0, 100, 10**9])
 def test_salted_equals_plain(sides, how, hot_rows):
     big, small = sides
@@ -56,3 +56,17 @@ def test_chain_rejects_different_left_keys(sides):
     with pytest.raises(ValueError):
         salted_joins(big, [(small, [("k", "rk")], "inner"), (small, [("v", "rk")], "left")],
                      F.col("v"), hot)
+
+
+@pytest.mark.parametrize("hot_rows", [0, None])
+def test_orphan_rows_split_or_plain_agree(spark, data_dir, hot_rows):
+    from assay.operators.audit import orphan_rows
+    from assay.sources import read_table
+
+    child = read_table(spark, data_dir, "pol_item_ins")
+    parent = read_table(spark, data_dir, "pol_ver")
+    keys = [("pol_no", "pol_no"), ("pol_ver_dt", "pol_ver_dt")]
+    got = orphan_rows(child, parent, keys, hot_rows=hot_rows, salts=4)
+    default = orphan_rows(child, parent, keys)
+    assert got.columns == child.columns
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in default.collect())
