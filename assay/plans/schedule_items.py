@@ -145,12 +145,13 @@ def build_schedule_items(
     coding = src.pol_cov_coding.select(
         F.col("pol_no").alias("c_pol_no"), F.col("pol_ver_dt").alias("c_ver"),
         F.col("pol_item_ins_no").alias("c_item"), "pol_cov_no",
+        F.xxhash64("audit_stage_insert_time", F.spark_partition_id()).alias("_c_spread"),
     )
-    coverage = coding.join(
-        amounts,
-        (F.col("c_pol_no") == F.col("a_pol_no")) & (F.col("c_ver") == F.col("a_ver"))
-        & (F.col("c_item") == F.col("a_item")) & (F.col("pol_cov_no") == F.col("a_cov")),
-        "left",
+    coverage_key = ["c_pol_no", "c_ver", "c_item", "pol_cov_no"]
+    coverage = salted_join(
+        coding, amounts,
+        list(zip(coverage_key, ["a_pol_no", "a_ver", "a_item", "a_cov"])), "left",
+        F.col("_c_spread"), hot_keys(key_counts(coding, coverage_key), coverage_key, hot_rows), salts,
     ).select("c_pol_no", "c_ver", "c_item", "pol_cov_no", "cov_amt", "deduct_amt")
     rec = src.ii_rec.select(
         F.col("pol_no").alias("r_pol_no"), F.col("pol_ver_dt").alias("r_ver"),
