@@ -60,8 +60,8 @@ def orphan_rows(
             term = checked[c] == keys[pk]
             cond = term if cond is None else cond & term
         return checked.join(keys, cond, "left_anti")
-    # The spread is fixed at the child's scan (row values and input partition), so a retried task
-    # places every row as before and even exact copies are split across input partitions.
+    # The spread depends on row values and the partition a row is read in, never on row order, so
+    # a retried task places every row as before; exact copies in different partitions are split.
     spread = F.xxhash64(*[F.col(c) for c in checked.columns], F.spark_partition_id())
     tagged = checked.withColumn("_spread", spread)
     hot = hot_keys(key_counts(tagged, child_cols), child_cols, hot_rows)

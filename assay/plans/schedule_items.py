@@ -169,9 +169,9 @@ def build_schedule_items(
         versions, (F.col("h_pol_no") == F.col("v_pol_no")) & (F.col("h_ver") == F.col("v_ver")),
         "left_semi",
     )
-    # One count of the item rows gives the hot keys of every salted join.  The spread is fixed
-    # at the scan (item, load time, input partition), so a retried task salts rows as before and
-    # even exact copies of one item are split across input partitions.
+    # One count of the item rows gives the hot keys of every salted join.  The spread depends on
+    # row values and the partition a row is read in, never on row order, so a retried task salts
+    # every row as before; exact copies of one item in different partitions are still split.
     items = items.withColumn(
         "_spread", F.xxhash64("pol_item_ins_no", "audit_stage_insert_time", F.spark_partition_id())
     )
