@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assay.operators.joins import hot_keys, key_counts, salted_joins
+from assay.operators.joins import MAX_PARTS, hot_keys, key_counts, salted_joins
 from assay.operators.rows import repeat_rows
 
 
@@ -36,15 +36,15 @@ def orphan_rows(
     on: Sequence[tuple[str, str]],
     parent_filter: Column | None = None,
     hot_rows: int | None = 1_000_000,
-    salts: int = 32,
+    max_parts: int = MAX_PARTS,
 ) -> DataFrame:
     """Child rows whose key, every part non-null, has no parent row with an equal key.
 
     ``on`` pairs child and parent column names.  Keys compare exactly.  Child rows with a null key
     part are not checked (a nullable foreign key is valid).  The parent side is reduced to its
     distinct keys first (combined map-side), so a parent key repeated many times costs one row.
-    A child key with more than ``hot_rows`` rows is checked by ``salts`` tasks (see
-    :func:`salted_joins`); ``hot_rows=None`` gives a plain anti-join.
+    A child key with more than ``hot_rows`` rows is checked in parts of about ``hot_rows`` rows, at
+    most ``max_parts`` (see :func:`salted_joins`); ``hot_rows=None`` gives a plain anti-join.
     """
     child_cols = [c for c, _ in on]
     parent_cols = [p for _, p in on]
@@ -64,8 +64,8 @@ def orphan_rows(
     # a retried task places every row as before; exact copies in different partitions are split.
     spread = F.xxhash64(*[F.col(c) for c in checked.columns], F.spark_partition_id())
     tagged = checked.withColumn("_spread", spread)
-    hot = hot_keys(key_counts(tagged, child_cols), child_cols, hot_rows)
-    out = salted_joins(tagged, [(keys, pairs, "left_anti")], F.col("_spread"), hot, salts)
+    hot = hot_keys(key_counts(tagged, child_cols), child_cols, hot_rows, max_parts)
+    out = salted_joins(tagged, [(keys, pairs, "left_anti")], F.col("_spread"), hot, max_parts)
     return out.drop("_spread")
 
 

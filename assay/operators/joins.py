@@ -7,20 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_PARTS = 4096
+
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key, combined map-side (column ``_rows``)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+def hot_keys(
+    counts: DataFrame, keys: Sequence[str], hot_rows: int, max_parts: int = MAX_PARTS
+) -> DataFrame:
     """Keys whose ``_rows`` (summed over any finer keys in ``counts``) exceed ``hot_rows``.
 
-    A table of ``n`` rows has at most ``n / hot_rows`` such keys, which bounds what a broadcast of
-    the result costs.
+    Each hot key gets ``_parts``, the number of parts of about ``hot_rows`` rows it is split into
+    (at most ``max_parts``).  A table of ``n`` rows has at most ``n / hot_rows`` hot keys, which
+    bounds what a broadcast of the result costs.
     """
     per_key = counts.groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
-    return per_key.where(F.col("_rows") > hot_rows).select(*keys)
+    parts = F.least(F.ceil(F.col("_rows") / F.lit(max(hot_rows, 1))), F.lit(max_parts))
+    return per_key.where(F.col("_rows") > hot_rows).select(*keys, parts.cast("int").alias("_parts"))
 
 
 def salted_joins(
@@ -28,20 +34,21 @@ def salted_joins(
     rights: Sequence[tuple[DataFrame, Sequence[tuple[str, str]], str]],
     spread: Column,
     hot: DataFrame,
-    salts: int = 32,
+    null_parts: int = MAX_PARTS,
 ) -> DataFrame:
     """A chain of equi-joins of ``left`` on the same left keys, split on hot keys.
 
     ``rights`` lists ``(right, on, how)``; every ``on`` pairs the same left key columns, in the
-    same order, with that right side's columns.  ``hot`` lists the hot keys (columns in the order
-    of the left keys), typically from :func:`hot_keys`.  Left rows of a hot key are split into
-    ``salts`` parts by ``spread`` (hashed; it should vary within a key and be deterministic, so a
-    retried task places every row as before), and each right side's rows of that key are
-    replicated once per part.  All joins of the chain share the salt, so they stay co-partitioned
-    and the left rows are shuffled once.  Other keys join as usual.  Left rows with a null key
-    part match nothing and are spread the same way.  Supported joins are ``inner``, ``left``,
-    ``left_semi`` and ``left_anti``: each left row meets every right row of its key in its own
-    part, so the split changes no result.
+    same order, with that right side's columns.  ``hot`` lists the hot keys (in the order of the
+    left keys) and their ``_parts``, as :func:`hot_keys` gives them.  Left rows of a hot key are
+    split into ``_parts`` parts by ``spread`` (hashed; it should vary within a key and must not
+    depend on row order, so a retried task places every row as before), and each right side's rows
+    of that key are replicated once per part, so every task joins about the same number of rows
+    however large the key.  All joins of the chain share the salt, so they stay co-partitioned and
+    the left rows are shuffled once.  Other keys join as usual.  Left rows with a null key part
+    match nothing; they are spread over ``null_parts`` parts.  Supported joins are ``inner``,
+    ``left``, ``left_semi`` and ``left_anti``: each left row meets every right row of its key in
+    its own part, so the split changes no result.
     """
     left_keys = [lk for lk, _ in rights[0][1]]
     for _, on, how in rights:
@@ -49,9 +56,9 @@ def salted_joins(
             raise ValueError("salted joins support inner, left, left_semi and left_anti joins")
         if [lk for lk, _ in on] != left_keys:
             raise ValueError("every join of a salted chain must use the same left keys")
+    key_cols = [c for c in hot.columns if c != "_parts"]
     tagged = hot.select(
-        *[F.col(c).alias(f"_hot{i}") for i, c in enumerate(hot.columns)],
-        F.lit(True).alias("_is_hot"),
+        *[F.col(c).alias(f"_hot{i}") for i, c in enumerate(key_cols)], F.col("_parts").alias("_hot_parts")
     )
 
     def flagged(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,13 +72,17 @@ def salted_joins(
     for k in left_keys:
         term = F.col(k).isNull()
         any_null = term if any_null is None else any_null | term
-    is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
-    part = F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")
+    parts = F.col("_hot_parts")
+    hashed = F.xxhash64(spread)
+    salt = (
+        F.when(parts.isNotNull(), F.pmod(hashed, parts))
+        .when(any_null, F.pmod(hashed, F.lit(null_parts)))
+        .otherwise(F.lit(0))
+    )
     out = flagged(left, left_keys).select(
-        *[left[c] for c in left.columns],
-        F.when(is_hot | any_null, part).otherwise(F.lit(0)).alias("_salt"),
+        *[left[c] for c in left.columns], salt.cast("int").alias("_salt")
     )
-    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    replicas = F.when(parts.isNotNull(), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.lit(0)))
     for right, on, how in rights:
         rsalted = flagged(right, [rk for _, rk in on]).select(
             *[right[c] for c in right.columns], F.explode(replicas).alias("_rsalt")
@@ -92,10 +103,9 @@ def salted_join(
     how: str,
     spread: Column,
     hot: DataFrame,
-    salts: int = 32,
 ) -> DataFrame:
     """``left.join(right, left[l] == right[r] for (l, r) in on, how)`` split on hot keys.
 
     The one-join case of :func:`salted_joins`.
     """
-    return salted_joins(left, [(right, on, how)], spread, hot, salts)
+    return salted_joins(left, [(right, on, how)], spread, hot)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.operators.audit import duplicate_keys, null_keys
-from assay.operators.joins import hot_keys, key_counts, salted_join, salted_joins
+from assay.operators.joins import MAX_PARTS, hot_keys, key_counts, salted_join, salted_joins
 from assay.operators.reconcile import ReportMeta, validation_history, validation_report
 from assay.operators.staging import (
     read_watermark,
@@ -111,12 +111,12 @@ def snapshot_sources(
 # --- expected build --------------------------------------------------------------------------
 
 def build_schedule_items(
-    src: QuoteSources, source: str = GIS, hot_rows: int = 1_000_000, salts: int = 32
+    src: QuoteSources, source: str = GIS, hot_rows: int = 1_000_000, max_parts: int = MAX_PARTS
 ) -> DataFrame:
     """The expected schedule-item table (50 columns, distinct rows) for one source system.
 
-    A key (version, item or plan location) with more than ``hot_rows`` item rows is joined by
-    ``salts`` tasks (see :func:`salted_joins`).
+    A key (version, item, plan location or coverage) with more than ``hot_rows`` rows is split
+    into parts of about ``hot_rows`` rows, at most ``max_parts`` (see :func:`salted_joins`).
     """
     items = src.pol_item_ins.where(F.col("sch_no") > 0).select(
         "pol_no", "pol_ver_dt", "pol_item_ins_no", "pol_ver_planloc_no", "sch_no", "sch_seq_no",
@@ -151,7 +151,7 @@ def build_schedule_items(
     coverage = salted_join(
         coding, amounts,
         list(zip(coverage_key, ["a_pol_no", "a_ver", "a_item", "a_cov"])), "left",
-        F.col("_c_spread"), hot_keys(key_counts(coding, coverage_key), coverage_key, hot_rows), salts,
+        F.col("_c_spread"), hot_keys(key_counts(coding, coverage_key), coverage_key, hot_rows, max_parts),
     ).select("c_pol_no", "c_ver", "c_item", "pol_cov_no", "cov_amt", "deduct_amt")
     rec = src.ii_rec.select(
         F.col("pol_no").alias("r_pol_no"), F.col("pol_ver_dt").alias("r_ver"),
@@ -179,7 +179,7 @@ def build_schedule_items(
     spread = F.col("_spread")
     joined = salted_join(
         items, version_header, [("pol_no", "h_pol_no"), ("pol_ver_dt", "h_ver")], "inner",
-        spread, hot_keys(counts, ["pol_no", "pol_ver_dt"], hot_rows), salts,
+        spread, hot_keys(counts, ["pol_no", "pol_ver_dt"], hot_rows, max_parts),
     )
     item_key = ["pol_no", "pol_ver_dt", "pol_item_ins_no"]
     joined = salted_joins(
@@ -189,12 +189,12 @@ def build_schedule_items(
             (coverage, list(zip(item_key, ["c_pol_no", "c_ver", "c_item"])), "left"),
             (rec, list(zip(item_key, ["r_pol_no", "r_ver", "r_item"])), "left"),
         ],
-        spread, hot_keys(counts, item_key, hot_rows), salts,
+        spread, hot_keys(counts, item_key, hot_rows, max_parts),
     )
     joined = salted_join(
         joined, planloc,
         [("pol_no", "p_pol_no"), ("pol_ver_dt", "p_ver"), ("pol_ver_planloc_no", "p_no")], "left",
-        spread, hot_keys(counts, ["pol_no", "pol_ver_dt", "pol_ver_planloc_no"], hot_rows), salts,
+        spread, hot_keys(counts, ["pol_no", "pol_ver_dt", "pol_ver_planloc_no"], hot_rows, max_parts),
     )
     return apply_mapping(joined)
 

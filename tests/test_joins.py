@@ -27,14 +27,16 @@ def test_salted_equals_plain(sides, how, hot_rows):
     big, small = sides
     plain = big.join(small, big["k"] == small["rk"], how)
     hot = hot_keys(key_counts(big, ["k"]), ["k"], hot_rows)
-    salted = salted_join(big, small, [("k", "rk")], how, F.col("v"), hot, salts=5)
+    salted = salted_join(big, small, [("k", "rk")], how, F.col("v"), hot)
     assert salted.columns == plain.columns
     assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
 
 
 def test_hot_keys_are_bounded_by_threshold(sides):
     big, _ = sides
-    assert [r.k for r in hot_keys(key_counts(big, ["k"]), ["k"], 1000).collect()] == [1]
+    assert [(r.k, r._parts) for r in hot_keys(key_counts(big, ["k"]), ["k"], 1000).collect()] == [(1, 3)]
+    assert [r._parts for r in hot_keys(key_counts(big, ["k"]), ["k"], 10, max_parts=7).collect()
+            if r.k == 1] == [7]
 
 
 @pytest.mark.parametrize("hot_rows", [0, 100, 10**9])
@@ -42,9 +44,9 @@ def test_salted_chain_equals_plain_chain(spark, sides, hot_rows):
     big, small = sides
     other = spark.createDataFrame([(1, 10), (2, 20), (1, 11)], "ok long, extra long")
     plain = big.join(small, big["k"] == small["rk"], "inner").join(other, big["k"] == other["ok"], "left")
-    hot = hot_keys(key_counts(big, ["k"]), ["k"], hot_rows)
+    hot = hot_keys(key_counts(big, ["k"]), ["k"], hot_rows, max_parts=3)
     chained = salted_joins(
-        big, [(small, [("k", "rk")], "inner"), (other, [("k", "ok")], "left")], F.col("v"), hot, salts=3
+        big, [(small, [("k", "rk")], "inner"), (other, [("k", "ok")], "left")], F.col("v"), hot, null_parts=3
     )
     assert chained.columns == plain.columns
     assert Counter(tuple(r) for r in chained.collect()) == Counter(tuple(r) for r in plain.collect())
@@ -66,7 +68,7 @@ def test_orphan_rows_split_or_plain_agree(spark, data_dir, hot_rows):
     child = read_table(spark, data_dir, "pol_item_ins")
     parent = read_table(spark, data_dir, "pol_ver")
     keys = [("pol_no", "pol_no"), ("pol_ver_dt", "pol_ver_dt")]
-    got = orphan_rows(child, parent, keys, hot_rows=hot_rows, salts=4)
+    got = orphan_rows(child, parent, keys, hot_rows=hot_rows, max_parts=4)
     default = orphan_rows(child, parent, keys)
     assert got.columns == child.columns
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in default.collect())
