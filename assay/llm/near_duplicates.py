@@ -7,8 +7,8 @@ the union estimates their Jaccard similarity, and the exact value on whole texts
 Two classes above the threshold share most retained values, so whichever way values are ordered they
 share one of the first few.  Lists are only built for those, rarest values first, which keeps passages
 that thousands of unrelated documents quote out of the lists.  In each list the classes are compared
-with the most typical one; only classes that are still in different components after that are
-compared with each other.
+with the most typical one.  Classes that this leaves outside the typical one's component are compared
+with the whole list, in blocks of bounded size, so a long list never turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ RETAINED = 64
 CELLS = 1 << 18
 #: Standard deviations of slack wherever a sketch stands in for a whole set.
 SLACK = 4.0
+#: Lists up to this long are compared pair by pair, longer ones in blocks of whole sets.
+SHORT_LIST = 32
+BLOCK = 512
 
 
 def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
@@ -151,6 +154,67 @@ def class_texts(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFr
     return stored(held.join(wanted, same).select("class", "text").dropDuplicates(["class"]), "class-texts")
 
 
+def common_counts(sets: list[np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of sets ``low`` with sets ``high``, a slice of values at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1  # values that only one set has are in no intersection
+    owner, column = owner[times[value] > 1], column[value[times[value] > 1]]
+    common = np.zeros((len(low), len(high)), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, 4096):
+        inside = (column >= first) & (column < first + 4096)
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[inside], column[inside] - first] = 1
+        common += held[low] @ held[high].T
+    return common
+
+
+def links_in_blocks(apart: DataFrame, texts: DataFrame, words_per_shingle: int, threshold: float) -> DataFrame:
+    """Links between the outsiders of long lists and the whole lists, thinned to what connects.
+
+    ``apart`` has ``value``, ``class``, ``component``, ``outside`` and the list's number of ``blocks`` and
+    ``outside_blocks``.  Each task compares a block of outsiders with a block of the list.
+    """
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, words_per_shingle).view(np.int64) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["class"], pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
+
+    def linked(table: pa.Table) -> pa.Table:
+        outside = table["queried"].to_numpy()
+        low, high = np.flatnonzero(outside), np.flatnonzero(~outside)
+        keys, ends = table["class"].to_pylist(), ([], [])
+        if len(low) and len(high):
+            sets = [np.array(s, np.int64) for s in table["shingles"].to_pylist()]
+            sizes = np.array([len(s) for s in sets], np.float64)
+            common = common_counts(sets, low, high)
+            close = common >= threshold * (sizes[low][:, None] + sizes[high] - common) - 1e-6
+            # Spread the smallest row number over links; rows that take another's are linked to it.
+            root, old = np.arange(len(keys)), None
+            while old is None or (root != old).any():
+                old = root.copy()
+                root[low] = np.minimum(root[low], np.where(close, root[high], len(keys)).min(1))
+                root[high] = np.minimum(root[high], np.where(close, root[low][:, None], len(keys)).min(0))
+            moved = np.flatnonzero(root != np.arange(len(keys)))
+            ends = [keys[i] for i in moved], [keys[i] for i in root[moved]]
+        return pa.table({"a": pa.array(ends[0], pa.binary()), "b": pa.array(ends[1], pa.binary())})
+
+    sets = stored(texts.mapInArrow(shingled, "class binary, shingles array<long>"), "list-sets")
+    draw = F.xxhash64("class")
+    queries = apart.where("outside").select(
+        "value", "class", F.lit(True).alias("queried"), F.pmod(draw, F.col("outside_blocks")).alias("row"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("column"),
+    )
+    members = apart.select(
+        "value", "class", F.lit(False).alias("queried"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("outside_blocks") - 1)).alias("row"),
+        F.pmod(draw, F.col("blocks")).alias("column"),
+    )
+    dealt = queries.unionByName(members).join(sets, "class")
+    return dealt.groupBy("value", "row", "column").applyInArrow(linked, "a binary, b binary")
+
+
 def ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -172,7 +236,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold
     hubs = stored(
         lists.groupBy("value").agg(
             F.max(F.struct("typical", "class", "n")).alias("hub"), F.count("*").alias("classes")
-        ).where("classes > 1").select("value", F.col("hub.class").alias("hub"), F.col("hub.n").alias("n_b")),
+        ).where("classes > 1").select("value", "classes", F.col("hub.class").alias("hub"), F.col("hub.n").alias("n_b")),
         "list-hubs",
     )
     in_lists = lists.withColumnRenamed("n", "n_a")
@@ -185,18 +249,27 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold
     )
     grouped = connected_components(hub_links)
 
-    # What the hubs left apart: classes of one list in different components.
-    placed = lists.join(hubs.select("value"), "value", "left_semi").join(
+    # What the hubs left apart: classes outside the component of their list's hub.
+    placed = lists.join(hubs.select("value", "hub", "classes"), "value").join(
         grouped.withColumnRenamed("node", "class"), "class", "left"
-    ).select("value", "class", "n", F.coalesce("component", "class").alias("component"))
-    apart = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(placed.join(apart.where("low <> high").select("value"), "value", "left_semi"), "lists-apart")
-    sides = [placed.toDF("value", f"class_{x}", f"n_{x}", f"component_{x}") for x in "ab"]
+    ).join(grouped.toDF("hub", "hub_component"), "hub", "left").select(
+        "value", "class", "n", "classes", F.coalesce("component", "class").alias("component"),
+        F.coalesce("hub_component", "hub").alias("hub_component"),
+    ).withColumn("outside", F.col("component") != F.col("hub_component"))
+    counted = placed.groupBy("value").agg(F.count_if("outside").alias("outsiders")).where("outsiders > 0")
+    apart = stored(placed.join(stored(counted, "lists-apart"), "value"), "classes-apart")
+    short = apart.where(F.col("classes") <= SHORT_LIST).select("value", "class", "n", "component")
+    sides = [short.toDF("value", f"class_{x}", f"n_{x}", f"component_{x}") for x in "ab"]
     across = sides[0].join(sides[1], "value").where("class_a < class_b and component_a <> component_b")
     rest = across.where(sizes_allow(threshold)).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
     rest_pairs = stored(likely_pairs(rest.join(hub_pairs, ["a", "b"], "left_anti"), classes, threshold), "rest-pairs")
     rest_links = similar_pairs(rest_pairs, class_texts(docs, classes, rest_pairs), words_per_shingle, threshold)
-    grouped = connected_components(hub_links.unionByName(rest_links))
+    long = apart.where(F.col("classes") > SHORT_LIST).withColumns({
+        "blocks": F.ceil(F.col("classes") / BLOCK), "outside_blocks": F.ceil(F.col("outsiders") / BLOCK),
+    })
+    long_texts = class_texts(docs, classes, long.select(F.col("class").alias("a"), F.col("class").alias("b")))
+    block_links = links_in_blocks(long, long_texts, words_per_shingle, threshold)
+    grouped = connected_components(hub_links.unionByName(rest_links).unionByName(block_links))
 
     named = documents.select("doc_id", "n_shingles", "class").join(
         grouped.withColumnRenamed("node", "class"), "class", "left"
