@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,46 +101,64 @@ def priciest_pattern(lengths: np.ndarray, values: np.ndarray, capacity: int) ->
     return np.array(pattern, np.int64)
 
 
-def plan_patterns(counts: np.ndarray, rounds: int = 150, rate: float = 1.0) -> list[tuple[int, np.ndarray]]:
-    """Patterns (times used, piece lengths) that place ``counts[length]`` pieces of every length.
-
-    ``counts`` has ``capacity + 1`` entries.  Work depends on the capacity, not on the counts.
-    """
-    capacity, left, plan = len(counts) - 1, counts.astype(np.int64).copy(), []
-
-    def use(times: int, pattern: np.ndarray) -> None:
-        if times > 0:
-            plan.append((int(times), pattern))
-            np.subtract.at(left, pattern, times)
-
-    use(left[capacity], np.array([capacity]))
-    lengths = np.flatnonzero(left)
-    if len(lengths):
-        demand = left[lengths].astype(float)
-        fewest = float((demand * lengths).sum() / capacity)
-        step, covered, chosen = fewest / rounds, np.zeros(len(lengths)), {}
-        for _ in range(rounds if step >= 1 else 0):
-            # A length is worth the room it fills, less the better its demand is covered already.
-            pattern = priciest_pattern(lengths, lengths * np.exp(-rate * np.minimum(covered, 50)), capacity)
-            np.add.at(covered, pattern, step / demand[pattern])
-            key = tuple(sorted(lengths[pattern].tolist(), reverse=True))
-            chosen[key] = chosen.get(key, 0) + 1
-        for pattern, picked in chosen.items():
-            held, each = np.unique(pattern, return_counts=True)
-            use(min(int(step * picked), int((left[held] // each).min())), np.array(pattern))
+def largest_first(left: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Best-fit patterns: each gap takes the largest piece that fits, and a pattern repeats while it can."""
+    left, plan = left.copy(), []
     while left.any():
-        # Largest first; each gap takes the largest piece that fits, and the pattern repeats while it can.
-        pattern, room, free = [], capacity, left.copy()
+        pattern, room, free = [], len(left) - 1, left.copy()
         while len(fitting := np.flatnonzero(free[: room + 1])):
             length = int(fitting[-1])
             pattern.append(length)
             free[length] -= 1
             room -= length
         held, each = np.unique(pattern, return_counts=True)
-        use(int((left[held] // each).min()), np.array(pattern))
+        times = int((left[held] // each).min())
+        left[held] -= times * each
+        plan.append((times, np.array(pattern)))
+    return plan
+
+
+def weighted_patterns(counts: np.ndarray, rounds: int, rate: float) -> list[tuple[int, np.ndarray]]:
+    """The configuration program's patterns by multiplicative weights, rounded down to whole uses."""
+    capacity, left, plan = len(counts) - 1, counts.copy(), []
+    lengths = np.flatnonzero(counts)
+    demand = counts[lengths].astype(float)
+    step = float((demand * lengths).sum() / capacity) / rounds
+    if step < 1:
+        return []  # fewer sequences than rounds: every use would round down to none
+    # First prices: the room a piece fills, or a whole sequence if no two such pieces share one.
+    price = np.where(2 * lengths > capacity, 1.0, lengths / capacity)
+    covered, chosen = np.zeros(len(lengths)), Counter()
+    for _ in range(rounds):
+        pattern = priciest_pattern(lengths, price * np.exp(-rate * np.minimum(covered, 50)), capacity)
+        np.add.at(covered, pattern, step / demand[pattern])
+        chosen[tuple(sorted(lengths[pattern].tolist(), reverse=True))] += 1
+    for pattern, picked in chosen.items():
+        held, each = np.unique(pattern, return_counts=True)
+        times = min(int(step * picked), int((left[held] // each).min()))
+        if times:
+            left[held] -= times * each
+            plan.append((times, np.array(pattern)))
     return plan
 
 
+def plan_patterns(counts: np.ndarray, rounds: int = 150, rate: float = 1.0) -> list[tuple[int, np.ndarray]]:
+    """Patterns (times used, piece lengths) that place ``counts[length]`` pieces of every length.
+
+    ``counts`` has ``capacity + 1`` entries.  Work depends on the capacity, not on the counts.  What
+    rounding leaves is packed largest first.  With few rounds the program's solution is approximate, so
+    packing everything largest first is tried too and the plan with fewer sequences is returned.
+    """
+    counts = counts.astype(np.int64)
+    if not counts.any():
+        return []
+    plan = weighted_patterns(counts, rounds, rate)
+    left = counts.copy()
+    for times, pattern in plan:
+        np.subtract.at(left, pattern, times)
+    return min(plan + largest_first(left), largest_first(counts), key=lambda p: sum(times for times, _ in p))
+
+
 def lay_out(plan: list[tuple[int, np.ndarray]]) -> np.ndarray:
     """Runs of places, sorted by length and first rank.
 
