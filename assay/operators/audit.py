@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assay.operators.joins import MAX_PARTS, hot_keys, key_counts, salted_joins
 from assay.operators.rows import repeat_rows
 
 
@@ -35,38 +34,20 @@ def orphan_rows(
     parent: DataFrame,
     on: Sequence[tuple[str, str]],
     parent_filter: Column | None = None,
-    hot_rows: int | None = 1_000_000,
-    max_parts: int = MAX_PARTS,
 ) -> DataFrame:
     """Child rows whose key, every part non-null, has no parent row with an equal key.
 
     ``on`` pairs child and parent column names.  Keys compare exactly.  Child rows with a null key
-    part are not checked (a nullable foreign key is valid).  The parent side is reduced to its
-    distinct keys first (combined map-side), so a parent key repeated many times costs one row.
-    A child key with more than ``hot_rows`` rows is checked in parts of about ``hot_rows`` rows, at
-    most ``max_parts`` (see :func:`salted_joins`); ``hot_rows=None`` gives a plain anti-join.
+    part are not checked (a nullable foreign key is valid).  Each table is read once; adaptive
+    execution splits a child key that holds very many rows.
     """
-    child_cols = [c for c, _ in on]
-    parent_cols = [p for _, p in on]
-    checked = child
-    for c in child_cols:
-        checked = checked.where(F.col(c).isNotNull())
     keys = parent if parent_filter is None else parent.where(parent_filter)
-    keys = keys.select(*[F.col(p).alias(f"_pk{i}") for i, p in enumerate(parent_cols)]).distinct()
-    pairs = [(c, f"_pk{i}") for i, c in enumerate(child_cols)]
-    if hot_rows is None:
-        cond = None
-        for c, pk in pairs:
-            term = checked[c] == keys[pk]
-            cond = term if cond is None else cond & term
-        return checked.join(keys, cond, "left_anti")
-    # The spread depends on row values and the partition a row is read in, never on row order, so
-    # a retried task places every row as before; exact copies in different partitions are split.
-    spread = F.xxhash64(*[F.col(c) for c in checked.columns], F.spark_partition_id())
-    tagged = checked.withColumn("_spread", spread)
-    hot = hot_keys(key_counts(tagged, child_cols), child_cols, hot_rows, max_parts)
-    out = salted_joins(tagged, [(keys, pairs, "left_anti")], F.col("_spread"), hot, max_parts)
-    return out.drop("_spread")
+    keys = keys.select(*[F.col(p).alias(f"_pk{i}") for i, (_, p) in enumerate(on)])
+    same, complete = F.lit(True), F.lit(True)
+    for i, (c, _) in enumerate(on):
+        same &= child[c] == keys[f"_pk{i}"]
+        complete &= child[c].isNotNull()
+    return child.where(complete).join(keys, same, "left_anti")
 
 
 def length_violations(

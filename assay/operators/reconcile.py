@@ -127,11 +127,12 @@ def reconcile(
     )
 
 
-def reconcile_counts(expected: DataFrame, actual: DataFrame, keys: list[str], cols=None) -> DataFrame:
-    """Step 1: ``QA_COUNT``, ``DEV_COUNT`` and the count verdict."""
-    return reconcile(expected, actual, keys, cols).select(
-        "QA_COUNT", "DEV_COUNT", "STEP_1_COUNT_VALIDATION"
-    )
+def reconcile_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Step 1: ``QA_COUNT``, ``DEV_COUNT`` and the count verdict, from one pass over both."""
+    sides = expected.select(F.lit(True).alias("wanted")).unionByName(actual.select(F.lit(False).alias("wanted")))
+    counts = sides.agg(F.count_if("wanted").alias("QA_COUNT"), F.count_if(~F.col("wanted")).alias("DEV_COUNT"))
+    same = F.when(F.col("QA_COUNT") == F.col("DEV_COUNT"), "PASS").otherwise("FAIL")
+    return counts.withColumn("STEP_1_COUNT_VALIDATION", same)
 
 
 def reconcile_keys(expected: DataFrame, actual: DataFrame, keys: list[str], cols=None) -> DataFrame:

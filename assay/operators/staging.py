@@ -56,11 +56,13 @@ def snapshot(
     """Per key, the first (``latest=False``) or last loaded row, on or after ``cutoff``.
 
     The result keeps every source column plus ``rank_col`` (always 1).  Nulls in a key column form
-    one group.  Among rows tied on the kept load time one is kept.
+    one group.  Among rows tied on the kept load time the other columns
+    decide, so reruns keep the same row.
     """
     rows = df if cutoff is None else since_cutoff(df, version_col, cutoff)
     order = F.col(load_time).desc() if latest else F.col(load_time).asc()
-    return first_rows_per_key(rows, keys, [order], rank_col=rank_col)
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in (*keys, load_time)]
+    return first_rows_per_key(rows, keys, [order, *rest], rank_col=rank_col)
 
 
 def any_row_per_key(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assay.session import scratch_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
 
@@ -19,8 +21,9 @@ def assign_surrogate_keys(df: DataFrame, key: str, start: int = 1) -> DataFrame:
     is checkpointed to the session's checkpoint directory, so counting and numbering read the same
     partitions even if a task is retried on another executor.  Per-partition counts (one row per
     partition, a bounded broadcast) give each partition its offset; no step sorts the whole table
-    in one task.  The checkpoint directory must be set.
+    in one task.  On a cluster the checkpoint directory must be set.
     """
+    scratch_root(df.sparkSession)  # a local session without a checkpoint folder gets one here
     kept = df.where(F.col(key).isNotNull())
     fresh = df.where(F.col(key).isNull()).withColumn("_mid", F.monotonically_increasing_id())
     fresh = fresh.withColumns(

@@ -118,16 +118,12 @@ def post_table_clustered_copy(
     data_dir: str,
     buckets: int = 8,
     table: str = "influencer_instagram_by_user",
-    files_per_bucket: int | None = None,
+    files_per_bucket: int = 1,
 ) -> DataFrame:
     """The posts stored bucketed and sorted by ``user_id``, read back from the catalog table.
 
-    By default each bucket is written by ``shuffle partitions / buckets`` tasks (at least one), so
-    a user holding a large share of the posts does not make one task write its whole bucket.
+    Each bucket is one sorted file, so choose ``buckets`` for the table's size.
     """
-    if files_per_bucket is None:
-        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        files_per_bucket = max(1, parallelism // buckets)
     return write_bucketed(
         _posts(spark, data_dir),
         table,
@@ -143,8 +139,9 @@ def user_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Output: ``user_id``, ``name_count`` and ``usernames`` (sorted).  Names are collected per user
     after a map-side distinct, so the list grows with a user's names, never with their posts.
+    Posts without a user id belong to no known user and are left out.
     """
-    names = _posts(spark, data_dir).where(F.col("username").isNotNull()).select(*USER).distinct()
+    names = _posts(spark, data_dir).where("user_id is not null and username is not null").select(*USER).distinct()
     per_user = names.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("name_count"),
         F.sort_array(F.collect_list("username")).alias("usernames"),

@@ -23,7 +23,9 @@ from assay.operators.audit import (
 )
 from assay.operators.reconcile import (
     ReportMeta,
-    reconcile,
+    reconcile_counts,
+    reconcile_keys,
+    reconcile_rows,
     unmatched_rows,
     validation_history,
     validation_report,
@@ -332,9 +334,9 @@ def coverage_amount_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataF
     source_id = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     target = scratch_path(spark, "streams", f"coverage_amount_by_month-{source_id}")
     query = start_snapshot_upsert(
-        spark, data_dir, schema, target, f"{target}/_checkpoint",
+        # A stream reads folders; as a pattern the name fits the table as one file or as a folder.
+        spark, f"{data_dir.rstrip('/')}/pol_cov_amts.parque[t]", schema, target, f"{target}/_checkpoint",
         keys=list(SNAPSHOTS["coverage_amount_latest_snapshot"][1]), cutoff=DEFAULT_CUTOFF,
-        file_pattern="pol_cov_amts.parquet",
     )
     query.awaitTermination()
     snap = current_snapshot(spark, target)
@@ -411,24 +413,17 @@ def item_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step one: expected and actual row counts."""
-    e, a = item_sides(spark, data_dir)
-    return reconcile(e, a, ITEM_KEY).select("QA_COUNT", "DEV_COUNT", "STEP_1_COUNT_VALIDATION")
+    return reconcile_counts(*item_sides(spark, data_dir))
 
 
 def reconcile_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step two: business keys found on both sides."""
-    e, a = item_sides(spark, data_dir)
-    return reconcile(e, a, ITEM_KEY).select(
-        "QA_COUNT", "BK_MATCHED_COUNT", "BK_NOT_MATCHED_COUNT", "STEP_2_BK_VALIDATION"
-    )
+    return reconcile_keys(*item_sides(spark, data_dir), ITEM_KEY)
 
 
 def reconcile_compared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step three: whole rows found on both sides."""
-    e, a = item_sides(spark, data_dir)
-    return reconcile(e, a, ITEM_KEY).select(
-        "QA_COUNT", "DEV_COUNT", "MATCHED_RECORDS", "NOT_MATCHED_RECORDS", "STEP_3_DATA_VALIDATION"
-    )
+    return reconcile_rows(*item_sides(spark, data_dir), ITEM_KEY)
 
 
 def item_reconciliation_report(
@@ -441,7 +436,9 @@ def item_reconciliation_report(
     """The fourteen-column report on the item stand-in, appended to the validation log."""
     e, a = item_sides(spark, data_dir)
     meta = ReportMeta(TEST_NAME, GIS, executed_by, _run_time(spark, run_time))
-    report = validation_report(e, a, ITEM_KEY, meta)
+    computed = validation_report(e, a, ITEM_KEY, meta)
+    # One row, computed once: the log and the caller get the same.
+    report = spark.createDataFrame(computed.collect(), computed.schema)
     append_rows(report, log_path or scratch_path(spark, "validation_log"))
     return report
 
@@ -481,13 +478,13 @@ def header_versions_with_expired_rows(spark: SparkSession, data_dir: str) -> Dat
     """GIS header versions holding an expired row besides their open row.
 
     Each such version yields expected schedule items twice, once per expiry.  Output: policy,
-    version, ``open_rows`` and ``expired_rows``.
+    version, ``open_rows`` and ``expired_rows``; a row without an expiry is neither.
     """
     header = source_slice(_t(spark, data_dir, "quote_header"), GIS)
     is_open = on_day("Record_Expiry_Date", MAX_DATE)
     counts = header.groupBy("Quote_Policy_Number", "policy_version_date").agg(
         F.count(F.when(is_open, 1)).alias("open_rows"),
-        F.count(F.when(~F.coalesce(is_open, F.lit(False)), 1)).alias("expired_rows"),
+        F.count(F.when(~is_open, 1)).alias("expired_rows"),
     )
     return counts.where((F.col("open_rows") > 0) & (F.col("expired_rows") > 0))
 

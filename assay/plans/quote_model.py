@@ -144,9 +144,15 @@ STAGING_ITEM_LIMITS = {
 }
 
 
-def apply_mapping(df: DataFrame, mapping: tuple[Mapped, ...] = SCHEDULE_ITEM_MAPPING) -> DataFrame:
-    """One projection from the joined sources to the target columns, then ``DISTINCT``."""
-    return df.select(*[m.value() for m in mapping]).distinct()
+def apply_mapping(
+    df: DataFrame, mapping: tuple[Mapped, ...] = SCHEDULE_ITEM_MAPPING, source: str = "GIS"
+) -> DataFrame:
+    """One projection from the joined sources to the target columns, then ``DISTINCT``.
+
+    ``source`` labels the rows with the source system they were built for.
+    """
+    label = F.lit(source).alias("Source_System_Code")
+    return df.select(*[label if m.target == "Source_System_Code" else m.value() for m in mapping]).distinct()
 
 
 def conform_schedule_items(df: DataFrame) -> DataFrame:

@@ -23,16 +23,17 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assay.functions.scalar import on_or_after_day
 from assay.operators.audit import duplicate_keys, null_keys
 from assay.operators.joins import MAX_PARTS, hot_keys, key_counts, salted_join, salted_joins
 from assay.operators.reconcile import ReportMeta, validation_history, validation_report
 from assay.operators.staging import (
     read_watermark,
-    since_cutoff,
     snapshot,
     source_slice,
 )
@@ -89,12 +90,12 @@ def staging_snapshot(
 ) -> DataFrame:
     """One named snapshot of a staging table since ``cutoff`` (rank column ``rnb`` kept).
 
-    ``with_policy`` adds ``pol_no`` to the rank key, so equal item or coverage numbers of
-    different policies never collapse into one row.
+    ``with_policy`` adds ``pol_no`` and, where the table has it, the item number to the rank key,
+    so coverages or serial numbers of different policies and items never collapse into one row.
     """
     _, keys, latest = SNAPSHOTS[name]
-    if with_policy and "pol_no" not in keys:
-        keys = ["pol_no", *keys]
+    if with_policy:
+        keys = list(dict.fromkeys(["pol_no", *keys, *({"pol_item_ins_no"} & {*df.columns})]))
     return snapshot(df, keys, "audit_stage_insert_time", latest=latest, cutoff=cutoff)
 
 
@@ -131,7 +132,7 @@ def build_schedule_items(
         F.col("policy_version_date").alias("h_ver"),
         "Policy_Transaction_Effective_Date",
         "Record_Expiry_Date",
-    )
+    ).distinct()
     lines = src.quote_line.where(F.col("Source_System_Code") == source).select(
         F.col("Quote_Policy_Number").alias("l_pol_no"),
         F.col("policy_version_date").alias("l_ver"),
@@ -141,28 +142,27 @@ def build_schedule_items(
         F.col("pol_no").alias("a_pol_no"), F.col("pol_ver_dt").alias("a_ver"),
         F.col("pol_item_ins_no").alias("a_item"), F.col("pol_cov_no").alias("a_cov"),
         "cov_amt", "deduct_amt",
-    )
+    ).distinct()
     coding = src.pol_cov_coding.select(
         F.col("pol_no").alias("c_pol_no"), F.col("pol_ver_dt").alias("c_ver"),
         F.col("pol_item_ins_no").alias("c_item"), "pol_cov_no",
-        F.xxhash64("audit_stage_insert_time", F.spark_partition_id()).alias("_c_spread"),
+    ).distinct()
+    # Both sides are distinct, so a coverage meets its few amounts and no key can be hot.
+    same_coverage = (
+        (F.col("c_pol_no") == F.col("a_pol_no")) & (F.col("c_ver") == F.col("a_ver"))
+        & (F.col("c_item") == F.col("a_item")) & (F.col("pol_cov_no") == F.col("a_cov"))
     )
-    coverage_key = ["c_pol_no", "c_ver", "c_item", "pol_cov_no"]
-    coverage = salted_join(
-        coding, amounts,
-        list(zip(coverage_key, ["a_pol_no", "a_ver", "a_item", "a_cov"])), "left",
-        F.col("_c_spread"), hot_keys(key_counts(coding, coverage_key), coverage_key, hot_rows, max_parts),
-    ).select("c_pol_no", "c_ver", "c_item", "pol_cov_no", "cov_amt", "deduct_amt")
+    coverage = coding.join(amounts, same_coverage, "left").select("c_pol_no", "c_ver", "c_item", "pol_cov_no", "cov_amt", "deduct_amt")
     rec = src.ii_rec.select(
         F.col("pol_no").alias("r_pol_no"), F.col("pol_ver_dt").alias("r_ver"),
         F.col("pol_item_ins_no").alias("r_item"), "rec_yr", "rec_model", "rec_hp", "rec_max_speed",
         "rec_max_speed_unit", "rec_len", "rec_len_unit", "rec_engine_cc", "rec_inboard_ind",
         "rec_cooking_fac_ind",
-    )
+    ).distinct()
     planloc = src.pol_ver_planloc.select(
         F.col("pol_no").alias("p_pol_no"), F.col("pol_ver_dt").alias("p_ver"),
         F.col("pol_ver_planloc_no").alias("p_no"), "loc_no",
-    )
+    ).distinct()
 
     # Versions and headers are combined first: one join of the item rows on the version key.
     version_header = header.join(
@@ -196,7 +196,7 @@ def build_schedule_items(
         [("pol_no", "p_pol_no"), ("pol_ver_dt", "p_ver"), ("pol_ver_planloc_no", "p_no")], "left",
         spread, hot_keys(counts, ["pol_no", "pol_ver_dt", "pol_ver_planloc_no"], hot_rows, max_parts),
     )
-    return apply_mapping(joined)
+    return apply_mapping(joined, source=source)
 
 
 # --- validation run --------------------------------------------------------------------------
@@ -262,38 +262,48 @@ def run_validation(
        number, so policies never collapse);
     3. rebuild the expected table from the snapshots and persist it for the checks that reuse it;
     4. slice the loaded table to ``source`` with the same cutoff and store that copy;
-    5. duplicate and null business keys on both sides;
+    5. store the duplicate and null business keys of both sides;
     6. reconcile counts, keys and rows and append the report row to the validation log;
     7. return the log's history for ``test_name``.
     """
+    run = uuid4().hex  # each run stores its tables in folders of its own
     watermark = None if control is None else read_watermark(control, job, zone)
     if since_watermark:
         if watermark is None:
             raise ValueError("since_watermark needs the job-control table")
         cutoff = watermark.scalar()
-    stored, counts = refresh_snapshots(spark, src, cutoff, with_policy=True)
+    stored, counts = refresh_snapshots(
+        spark, src, cutoff, with_policy=True, folder=scratch_path(spark, "validation", run, "snapshots")
+    )
     snap_src = QuoteSources(**dict(src.__dict__))
     for name, (table, _, _) in SNAPSHOTS.items():
         setattr(snap_src, table, stored[name].drop("rnb"))
     expected = replace_table(
-        build_schedule_items(snap_src, source), scratch_path(spark, "expected_schedule_items")
+        build_schedule_items(snap_src, source), scratch_path(spark, "validation", run, "expected")
     )
     actual = replace_table(
-        since_cutoff(source_slice(loaded, source), "Record_Effective_Date", cutoff),
-        scratch_path(spark, "loaded_schedule_items"),
+        # Rows without a date can't be told to be older, and the null-key check has to see them.
+        source_slice(loaded, source).where(
+            F.col("Record_Effective_Date").isNull() | on_or_after_day("Record_Effective_Date", cutoff)
+        ),
+        scratch_path(spark, "validation", run, "loaded"),
     )
     meta = ReportMeta(test_name, source, executed_by, run_time)
     report = validation_report(expected, actual, MATCH_KEY, meta, COMPARED_COLUMNS)
     log = append_rows(report, log_path or scratch_path(spark, "validation_log"))
+
+    def findings(check: DataFrame, name: str) -> DataFrame:
+        return replace_table(check, scratch_path(spark, "validation", run, name))
+
     return ValidationResult(
         watermark=watermark,
         snapshot_counts=counts,
         expected=expected,
         actual=actual,
-        expected_duplicate_keys=duplicate_keys(expected, BUSINESS_KEY),
-        actual_duplicate_keys=duplicate_keys(actual, BUSINESS_KEY),
-        expected_null_keys=null_keys(expected, BUSINESS_KEY),
-        actual_null_keys=null_keys(actual, BUSINESS_KEY),
+        expected_duplicate_keys=findings(duplicate_keys(expected, BUSINESS_KEY), "expected_duplicate_keys"),
+        actual_duplicate_keys=findings(duplicate_keys(actual, BUSINESS_KEY), "loaded_duplicate_keys"),
+        expected_null_keys=findings(null_keys(expected, BUSINESS_KEY), "expected_null_keys"),
+        actual_null_keys=findings(null_keys(actual, BUSINESS_KEY), "loaded_null_keys"),
         report=report,
         history=validation_history(log, test_name),
     )

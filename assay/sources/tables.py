@@ -8,6 +8,8 @@ in-place update and overwriting a path that is still being read loses the input.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +20,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _norm(path: str) -> str:
-    """Comparable form of a path: local paths lose their ``file:`` scheme and extra slashes."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    return path.rstrip("/")
+def _location(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """Scheme, authority and plain path of ``path`` as the file system that holds it names them."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
 
 
 def _guard_not_source(df: DataFrame, path: str) -> None:
-    target = _norm(path)
-    for f in df.inputFiles():
-        if _norm(f) == target or _norm(f).startswith(target + "/"):
+    *store, target = _location(df.sparkSession, path)
+    for f in df.inputFiles():  # qualified and percent-encoded
+        source = urlsplit(f)
+        held = unquote(source.path)
+        if [source.scheme, source.netloc] == store and (held == target or held.startswith(target + "/")):
             raise ValueError(f"refusing to overwrite {path}: the result is computed from it")
 
 

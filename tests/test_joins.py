@@ -60,15 +60,15 @@ def test_chain_rejects_different_left_keys(sides):
                      F.col("v"), hot)
 
 
-@pytest.mark.parametrize("hot_rows", [0, None])
-def test_orphan_rows_split_or_plain_agree(spark, data_dir, hot_rows):
+def test_orphans_by_hand(spark):
     from assay.operators.audit import orphan_rows
-    from assay.sources import read_table
 
-    child = read_table(spark, data_dir, "pol_item_ins")
-    parent = read_table(spark, data_dir, "pol_ver")
-    keys = [("pol_no", "pol_no"), ("pol_ver_dt", "pol_ver_dt")]
-    got = orphan_rows(child, parent, keys, hot_rows=hot_rows, max_parts=4)
-    default = orphan_rows(child, parent, keys)
+    child = spark.createDataFrame(
+        [("a", 1, "x"), ("a ", 1, "space"), ("A", 1, "case"), (None, 1, "null"), ("b", None, "null"),
+         ("c", 3, "gone"), ("c", 3, "gone")],
+        "k string, n int, note string",
+    )
+    parent = spark.createDataFrame([("a", 1), ("a", 1), ("c", 4), (None, 1)], "k string, m int")
+    got = orphan_rows(child, parent, [("k", "k"), ("n", "m")])
     assert got.columns == child.columns
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in default.collect())
+    assert sorted(r.note for r in got.collect()) == ["case", "gone", "gone", "space"]

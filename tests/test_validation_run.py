@@ -70,5 +70,8 @@ def test_incremental_run_uses_the_watermark_day(spark, data_dir):
                            log_path=log + "-fixed")
     assert counts == {r.snapshot: r.row_count for r in fixed.snapshot_counts.collect()}
     assert tuple(report) == tuple(fixed.history.first())
-    assert all(r.Record_Effective_Date >= dt.datetime.combine(mark.date(), dt.time())
-               for r in fixed.actual.select("Record_Effective_Date").collect())
+    # Rows without a date stay, for the null-key check; all others are on or after the watermark's day.
+    dates = [r.Record_Effective_Date for r in fixed.actual.select("Record_Effective_Date").collect()]
+    assert all(d is None or d >= dt.datetime.combine(mark.date(), dt.time()) for d in dates)
+    undated = loaded.where("Source_System_Code = 'GIS' and Record_Effective_Date is null").count()
+    assert dates.count(None) == undated
