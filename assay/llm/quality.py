@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assay.llm.samples import sampled_ids
 from assay.llm.words import run_hashes, word_hashes
 from assay.sources import read_table
 
@@ -105,9 +106,13 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray, least_ratio: float = LEAS
     )
 
 
-def documents_judged_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all ``documents``; those that ``labels`` marks as good quality are the trusted text."""
+def documents_judged_by_quality(spark: SparkSession, data_dir: str, trusted_docs: int = 50_000) -> DataFrame:
+    """Judge all ``documents``, learning trusted text from those that ``labels`` marks as good quality.
+
+    About ``trusted_docs`` good documents, or all if there are fewer, make up the trusted side; the raw
+    side counts every document.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    marked = docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    return judge_quality(docs, log_ratios(marked))
+    good = read_table(spark, data_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    trusted = sampled_ids(good, trusted_docs).withColumn("trusted", F.lit(True))
+    return judge_quality(docs, log_ratios(docs.join(F.broadcast(trusted), "doc_id", "left")))
