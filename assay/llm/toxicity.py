@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.llm.language import in_fold
+from assay.llm.samples import sampled_ids
 from assay.sources import read_table
 
 RUNS = (3, 4, 5)  # letters in a run
@@ -205,9 +206,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, least_score: fl
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double, predicted int")
 
 
-def documents_scored_for_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all ``documents``, learning from the labels of two thirds of them."""
+def documents_scored_for_toxicity(spark: SparkSession, data_dir: str, texts_per_label: int = 2000) -> DataFrame:
+    """Score all ``documents``, learning from the labels of two thirds of them.
+
+    About ``texts_per_label`` labelled documents of each kind are read for training.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~in_fold(F.col("doc_id"), 3, 1))
-    model = learn_toxicity(docs.join(labels, "doc_id").select("text", "toxic"))
+    labels = read_table(spark, data_dir, "labels").where("doc_id is not null").where(~in_fold(F.col("doc_id"), 3, 1))
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    toxic, clean = (sampled_ids(labels.where(F.col("toxic") == label), texts_per_label) for label in (1, 0))
+    model = learn_toxicity(docs.join(F.broadcast(toxic.unionByName(clean)), "doc_id"), texts_per_label)
     return score_toxicity(docs, model).select("doc_id", in_fold(F.col("doc_id"), 3, 1).alias("held_out"), "score", "predicted")
