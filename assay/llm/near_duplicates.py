@@ -23,6 +23,7 @@ from xxhash import xxh3_128_digest
 
 from assay.llm.components import connected_components
 from assay.llm.store import stored
+from assay.llm.thinning import thinned
 from assay.llm.words import run_hashes, word_hashes
 from assay.sources import read_table
 
@@ -150,6 +151,7 @@ def class_texts(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFr
     )
     wanted = stored(wanted.withColumnsRenamed({"doc_id": "id", "text_key": "key"}), "wanted-texts")
     held = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    held = thinned(held, ["doc_id", "text_key"], wanted, ["id", "key"])
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     return stored(held.join(wanted, same).select("class", "text").dropDuplicates(["class"]), "class-texts")
 
@@ -262,7 +264,9 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold
     sides = [short.toDF("value", f"class_{x}", f"n_{x}", f"component_{x}") for x in "ab"]
     across = sides[0].join(sides[1], "value").where("class_a < class_b and component_a <> component_b")
     rest = across.where(sizes_allow(threshold)).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
-    rest_pairs = stored(likely_pairs(rest.join(hub_pairs, ["a", "b"], "left_anti"), classes, threshold), "rest-pairs")
+    rest = stored(rest.join(hub_pairs, ["a", "b"], "left_anti"), "rest-candidates")
+    rest_classes = thinned(classes, ["class"], rest.select(F.explode(F.array("a", "b")).alias("class")), ["class"])
+    rest_pairs = stored(likely_pairs(rest, rest_classes, threshold), "rest-pairs")
     rest_links = similar_pairs(rest_pairs, class_texts(docs, classes, rest_pairs), words_per_shingle, threshold)
     long = apart.where(F.col("classes") > SHORT_LIST).withColumns({
         "blocks": F.ceil(F.col("classes") / BLOCK), "outside_blocks": F.ceil(F.col("outsiders") / BLOCK),

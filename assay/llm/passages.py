@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from assay.llm.components import connected_components
 from assay.llm.store import stored
+from assay.llm.thinning import thinned
 from assay.llm.words import ODD, run_hashes, word_hashes
 from assay.sources import read_table
 
@@ -97,8 +98,8 @@ def paragraph_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     names = ["class", "shingles"]
     by_text = wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("class", "start", "n_words")).alias("places"))
-    by_text = by_text.withColumnsRenamed({"doc_id": "id", "text_key": "key"})
-    held = keyed_texts(docs)
+    by_text = stored(by_text.withColumnsRenamed({"doc_id": "id", "text_key": "key"}), "wanted-paragraphs")
+    held = thinned(keyed_texts(docs), ["doc_id", "text_key"], by_text, ["id", "key"])
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     return held.join(by_text, same).select("text", "places").mapInArrow(cut, "class long, shingles array<long>").dropDuplicates(["class"])
 
