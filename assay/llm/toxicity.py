@@ -31,6 +31,7 @@ RUNS = (3, 4, 5)  # letters in a run
 SKIP = 0.6  # weight of a run that skips a letter
 FEATURES = 1 << 16
 LANDMARKS = 600
+MISTAKE = 20.0  # weight of a clean word for each clean text that it made look toxic
 SPACED = re.compile(r"(?<!\S)(?:\w[ .*_-]+){2,}\w(?!\S)")
 
 
@@ -136,8 +137,11 @@ def learn_toxicity(labelled: DataFrame, texts_per_label: int = 2000, other_words
 
     rows = sorted((toxic, words) for words, toxic in sample.select("text", "toxic").mapInArrow(split, "words array<string>, toxic int").collect() if words)
     texts = {label: [words for toxic, words in rows if toxic == label] for label in (0, 1)}
-    if not texts[0] or not texts[1]:
-        return None
+    return learn_from_words(texts, other_words) if texts[0] and texts[1] else None
+
+
+def learn_from_words(texts: dict[int, list[list[str]]], other_words: int = 6000) -> ToxicityModel:
+    """Train on the words of clean texts (0) and toxic ones (1), with about ``other_words`` clean words."""
     seen = {label: Counter(word for words in texts[label] for word in words) for label in (0, 1)}
     clean = [word for word, _ in sorted(seen[0].items(), key=lambda x: (-x[1], hash_of(x[0])))]
     half = other_words // 2
@@ -148,16 +152,17 @@ def learn_toxicity(labelled: DataFrame, texts_per_label: int = 2000, other_words
 
     witnesses = Counter(max(words, key=lambda w: (unevenness(w), w)) for words in texts[1])
     witnesses = Counter({w: n for w, n in witnesses.items() if n > 1 and not seen[0][w]}) or witnesses
-    for _ in range(3):
+    mistaken = Counter()
+    for _ in range(4):
         held = [w for w in clean if w not in witnesses]
         words = [*witnesses, *held]
-        counts = np.array([*witnesses.values(), *[1.0] * len(held)])
+        counts = np.array([*witnesses.values(), *(1.0 + MISTAKE * mistaken[w] for w in held)])
         model = ToxicityModel(*train_machine(words, np.arange(len(words)) < len(witnesses), counts), 1.0, 0.0)
         tops = {label: [word_scores(words, model) for words in texts[label]] for label in (0, 1)}
         picked = Counter(words[int(s.argmax())] for words, s in zip(texts[1], tops[1], strict=True) if s.max() > 0)
         witnesses = Counter({w: n for w, n in (picked + witnesses).items() if seen[0][w] <= 0.05 * seen[1][w]}) or witnesses
         # Clean words that look toxic are the ones worth training against.
-        mistaken = {words[int(s.argmax())] for words, s in zip(texts[0], tops[0], strict=True) if s.max() > -0.5}
+        mistaken.update(words[int(s.argmax())] for words, s in zip(texts[0], tops[0], strict=True) if s.max() > -0.5)
         clean = sorted({*clean, *mistaken})
     highest = {label: np.array([s.max() for s in tops[label]]) for label in (0, 1)}
     return ToxicityModel(model.weights, model.bias, *calibrated(highest[0], highest[1]))
