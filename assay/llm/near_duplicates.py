@@ -47,8 +47,12 @@ def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
 
 
 def sampling_error(n: np.ndarray, threshold: float) -> np.ndarray:
-    """Standard deviation of the share of common values in a sketch of a set of ``n``."""
-    return np.sqrt(threshold * (1 - threshold) / RETAINED * np.clip(1 - RETAINED / np.maximum(n, 1), 0, 1))
+    """Standard deviation of the share of common values in a sketch of a union with a set of ``n``.
+
+    The union of two sets that reach the threshold has at most ``n / threshold`` values.
+    """
+    left_out = np.clip(1 - RETAINED * threshold / np.maximum(n, 1), 0, 1)
+    return np.sqrt(threshold * (1 - threshold) / RETAINED * left_out)
 
 
 def sketched(docs: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -116,9 +120,11 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float) -> Data
             keep = []
             for n_a, n_b, a, b in zip(*(batch[c].to_pylist() for c in ("n_a", "n_b", "sketch_a", "sketch_b")), strict=True):
                 a, b = (np.array(x, np.int64).view(np.uint64) for x in (a, b))
-                union = np.union1d(a, b)[:RETAINED]
+                union, least = np.union1d(a, b), threshold
+                if max(n_a, n_b) > RETAINED:  # otherwise the sketches are the whole sets
+                    union = union[:RETAINED]
+                    least -= SLACK * sampling_error(np.array(min(n_a, n_b)), threshold)
                 common = np.isin(union, a, assume_unique=True) & np.isin(union, b, assume_unique=True)
-                least = threshold - SLACK * sampling_error(np.array(max(n_a, n_b)), threshold)
                 keep.append(common.mean() >= least - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 

@@ -105,6 +105,23 @@ def test_near_copies_match_brute_force(docs, rows, k, threshold):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.85, 0.8])
+def test_pairs_just_above_the_threshold_are_linked(spark, threshold):
+    """Sets about as large as a sketch, whose union is larger: every pair with its exact similarity."""
+    rows, linked = [], set()
+    for i in range(400):
+        n = 60 + i % 21
+        common = int(np.ceil(2 * n * threshold / (1 + threshold))) - (i % 5 == 0)
+        for side in range(2):
+            words = [f"w{i}x{j}" for j in range(common)] + [f"w{i}x{j}s{side}" for j in range(common, n)]
+            rows.append((2 * i + side, " ".join(words)))
+        if common >= threshold * (2 * n - common) - 1e-9:
+            linked.add(2 * i + 1)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(table, words_per_shingle=1, threshold=threshold).collect()
+    assert {r.doc_id for r in got if r.component_id != r.doc_id} == linked
+
+
 def test_long_lists_lose_no_group(spark):
     """Hundreds of copies, each with its own changed word, are linked only through their original."""
     words = made_up(3, 90).split()
