@@ -177,18 +177,44 @@ def common_counts(sets: list[np.ndarray], low: np.ndarray, high: np.ndarray) ->
     return common
 
 
-def links_in_blocks(apart: DataFrame, texts: DataFrame, words_per_shingle: int, threshold: float) -> DataFrame:
-    """Links between the outsiders of long lists and the whole lists, thinned to what connects.
-
-    ``apart`` has ``value``, ``class``, ``component``, ``outside`` and the list's number of ``blocks`` and
-    ``outside_blocks``.  Each task compares a block of outsiders with a block of the list.
-    """
-
+def shingle_sets(texts: DataFrame, words_per_shingle: int) -> DataFrame:
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text, words_per_shingle).view(np.int64) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["class"], pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 
+    return texts.mapInArrow(shingled, "class binary, shingles array<long>")
+
+
+def classes_apart(lists: DataFrame, hubs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Lists with classes outside the component of their hub: ``lists`` with ``component`` and ``outside``.
+
+    ``hubs`` has ``value``, ``hub`` and the list's number of ``classes``, ``grouped`` the components so far.
+    """
+    placed = lists.join(hubs.select("value", "hub", "classes"), "value").join(
+        grouped.withColumnRenamed("node", "class"), "class", "left"
+    ).join(grouped.toDF("hub", "hub_component"), "hub", "left").select(
+        *lists.columns, "classes", F.coalesce("component", "class").alias("component"),
+        F.coalesce("hub_component", "hub").alias("hub_component"),
+    ).withColumn("outside", F.col("component") != F.col("hub_component"))
+    counted = placed.groupBy("value").agg(F.count_if("outside").alias("outsiders")).where("outsiders > 0")
+    return stored(placed.join(stored(counted, "lists-apart"), "value"), "classes-apart")
+
+
+def long_lists(apart: DataFrame) -> DataFrame:
+    return apart.where(F.col("classes") > SHORT_LIST).withColumns({
+        "blocks": F.ceil(F.col("classes") / BLOCK), "outside_blocks": F.ceil(F.col("outsiders") / BLOCK),
+    })
+
+
+def links_in_blocks(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between the outsiders of long lists and the whole lists, thinned to what connects.
+
+    ``apart`` has ``value``, ``class``, ``component``, ``outside`` and the list's number of ``blocks`` and
+    ``outside_blocks``, ``sets`` the ``shingles`` of every ``class``.  Each task compares a block of
+    outsiders with a block of the list.
+    """
+
     def linked(table: pa.Table) -> pa.Table:
         outside = table["queried"].to_numpy()
         low, high = np.flatnonzero(outside), np.flatnonzero(~outside)
@@ -206,9 +232,8 @@ def links_in_blocks(apart: DataFrame, texts: DataFrame, words_per_shingle: int,
                 root[high] = np.minimum(root[high], np.where(close, root[low][:, None], len(keys)).min(0))
             moved = np.flatnonzero(root != np.arange(len(keys)))
             ends = [keys[i] for i in moved], [keys[i] for i in root[moved]]
-        return pa.table({"a": pa.array(ends[0], pa.binary()), "b": pa.array(ends[1], pa.binary())})
+        return pa.table({name: pa.array(end, table["class"].type) for name, end in zip("ab", ends, strict=True)})
 
-    sets = stored(texts.mapInArrow(shingled, "class binary, shingles array<long>"), "list-sets")
     draw = F.xxhash64("class")
     queries = apart.where("outside").select(
         "value", "class", F.lit(True).alias("queried"), F.pmod(draw, F.col("outside_blocks")).alias("row"),
@@ -220,7 +245,8 @@ def links_in_blocks(apart: DataFrame, texts: DataFrame, words_per_shingle: int,
         F.pmod(draw, F.col("blocks")).alias("column"),
     )
     dealt = queries.unionByName(members).join(sets, "class")
-    return dealt.groupBy("value", "row", "column").applyInArrow(linked, "a binary, b binary")
+    kind = dict(sets.dtypes)["class"]
+    return dealt.groupBy("value", "row", "column").applyInArrow(linked, f"a {kind}, b {kind}")
 
 
 def ordered(a: str, b: str) -> list:
@@ -258,14 +284,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold
     grouped = connected_components(hub_links)
 
     # What the hubs left apart: classes outside the component of their list's hub.
-    placed = lists.join(hubs.select("value", "hub", "classes"), "value").join(
-        grouped.withColumnRenamed("node", "class"), "class", "left"
-    ).join(grouped.toDF("hub", "hub_component"), "hub", "left").select(
-        "value", "class", "n", "classes", F.coalesce("component", "class").alias("component"),
-        F.coalesce("hub_component", "hub").alias("hub_component"),
-    ).withColumn("outside", F.col("component") != F.col("hub_component"))
-    counted = placed.groupBy("value").agg(F.count_if("outside").alias("outsiders")).where("outsiders > 0")
-    apart = stored(placed.join(stored(counted, "lists-apart"), "value"), "classes-apart")
+    apart = classes_apart(lists.select("value", "class", "n"), hubs, grouped)
     short = apart.where(F.col("classes") <= SHORT_LIST).select("value", "class", "n", "component")
     sides = [short.toDF("value", f"class_{x}", f"n_{x}", f"component_{x}") for x in "ab"]
     across = sides[0].join(sides[1], "value").where("class_a < class_b and component_a <> component_b")
@@ -274,11 +293,9 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold
     rest_classes = thinned(classes, ["class"], rest.select(F.explode(F.array("a", "b")).alias("class")), ["class"])
     rest_pairs = stored(likely_pairs(rest, rest_classes, threshold), "rest-pairs")
     rest_links = similar_pairs(rest_pairs, class_texts(docs, classes, rest_pairs), words_per_shingle, threshold)
-    long = apart.where(F.col("classes") > SHORT_LIST).withColumns({
-        "blocks": F.ceil(F.col("classes") / BLOCK), "outside_blocks": F.ceil(F.col("outsiders") / BLOCK),
-    })
+    long = long_lists(apart)
     long_texts = class_texts(docs, classes, long.select(F.col("class").alias("a"), F.col("class").alias("b")))
-    block_links = links_in_blocks(long, long_texts, words_per_shingle, threshold)
+    block_links = links_in_blocks(long, stored(shingle_sets(long_texts, words_per_shingle), "list-sets"), threshold)
     grouped = connected_components(hub_links.unionByName(rest_links).unionByName(block_links))
 
     named = documents.select("doc_id", "n_shingles", "class").join(

@@ -3,7 +3,9 @@
 Texts are cut into paragraphs at line ends and, within long lines, at sentence ends picked by a hash of
 the sentence's last word, so a passage is cut alike wherever it stands.  Paragraphs with equal shingle
 sets are one class.  Classes that collide in a band are compared by exact Jaccard similarity and united
-into components.  In each component the first document keeps the passage and the others lose it.
+into components: each with the band's most connected class first, then those that this leaves outside its
+component with the whole band.  In each component the first document keeps the passage and the others
+lose it.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.llm.components import connected_components
+from assay.llm.near_duplicates import SHORT_LIST, classes_apart, links_in_blocks, long_lists, ordered
 from assay.llm.store import stored
 from assay.llm.thinning import thinned
 from assay.llm.words import ODD, run_hashes, word_hashes
@@ -104,6 +107,13 @@ def paragraph_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return held.join(by_text, same).select("text", "places").mapInArrow(cut, "class long, shingles array<long>").dropDuplicates(["class"])
 
 
+def similar_classes(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    sides = [shingles.select(F.col("class").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab"]
+    common = F.size(F.array_intersect("s_a", "s_b"))
+    similar = common >= threshold * (F.size("s_a") + F.size("s_b") - common) - 1e-9
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(similar).select("a", "b")
+
+
 def shared_passages(docs: DataFrame, threshold: float = 0.8, least_words: int = 20) -> DataFrame:
     """One row per passage that another document has too.
 
@@ -116,22 +126,31 @@ def shared_passages(docs: DataFrame, threshold: float = 0.8, least_words: int =
     found = stored(found_paragraphs(docs), "paragraphs")
     place = F.struct("doc_id", "text_key", "start", "n_words")
     classes = stored(found.groupBy("class").agg(F.min(place).alias("place"), F.first("bands").alias("bands")), "paragraph-classes")
-    banded = classes.select("class", F.explode("bands").alias("band"))
+    banded = classes.select("class", F.explode("bands").alias("value"))
+    crowded = stored(banded.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1"), "crowded-bands")
+    lists = stored(banded.join(crowded, "value"), "band-classes")
+    # An original meets more classes than its edited copies do, and is similar to more of them.
+    met = lists.groupBy("class").agg(F.sum("classes").alias("met"))
     hubs = stored(
-        banded.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last").select("band", "hub"),
+        lists.join(met, "class").groupBy("value").agg(
+            F.max(F.struct("met", "class"))["class"].alias("hub"), F.first("classes").alias("classes")
+        ),
         "band-hubs",
     )
-    pairs = stored(
-        banded.join(hubs, "band").where("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct(),
-        "paragraph-pairs",
-    )
+    lists = lists.select("value", "class")
+    near_hub = lists.join(hubs, "value").where("class <> hub")
+    pairs = stored(near_hub.select(*ordered("class", "hub")).distinct(), "paragraph-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     shingles = stored(paragraph_shingles(docs, classes.join(ends, "class").select("class", "place.*")), "shingles")
-    sides = [shingles.select(F.col("class").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab"]
-    common = F.size(F.array_intersect("s_a", "s_b"))
-    similar = common >= threshold * (F.size("s_a") + F.size("s_b") - common) - 1e-9
-    links = pairs.join(sides[0], "a").join(sides[1], "b").where(similar).select("a", "b")
-    groups = connected_components(links).withColumnRenamed("node", "class")
+    links = stored(similar_classes(pairs, shingles, threshold), "hub-links")
+
+    # A band of two classes has no pair left.
+    apart = classes_apart(lists, hubs.where("classes > 2"), connected_components(links))
+    sides = [apart.where(F.col("classes") <= SHORT_LIST).select("value", F.col("class").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
+    rest = sides[0].join(sides[1], "value").where("a < b and of_a <> of_b").select("a", "b").distinct()
+    rest_links = similar_classes(rest.join(pairs, ["a", "b"], "left_anti"), shingles, threshold)
+    block_links = links_in_blocks(long_lists(apart), shingles, threshold)
+    groups = connected_components(links.unionByName(rest_links).unionByName(block_links)).withColumnRenamed("node", "class")
 
     grouped = found.drop("bands").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     owners = grouped.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))

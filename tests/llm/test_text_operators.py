@@ -139,6 +139,17 @@ def test_shared_passage_is_found_and_clean_text_left(docs, rows):
     assert sum(not r.removed for r in found if r.doc_id in sharing) >= 1
 
 
+def test_edited_copies_of_a_passage_are_linked_through_their_original(spark):
+    """Any two copies differ too much; only the text they were made from is similar to all."""
+    words = made_up(3, 54).split()
+    texts = [" ".join([*words[: i % 54], f"new{i}", *words[i % 54 + 1 :]]) for i in range(320)]
+    texts = [x for x in [*texts[:200], " ".join(words), *texts[200:]] if len(passages.paragraph_ends(x)[1]) == 1]
+    assert len(texts) > 300 and " ".join(words) in texts
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    # A change in the middle leaves 45 of 55 shingles in common with the original.
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, 0) for i in range(len(texts))}
+
+
 def test_packing_keeps_every_token(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
