@@ -6,6 +6,10 @@ sets are one class.  Classes that collide in a band are compared by exact Jaccar
 into components: each with the band's most connected class first, then those that this leaves outside its
 component with the whole band.  In each component the first document keeps the passage and the others
 lose it.
+
+Short paragraphs, such as lines of verse, lists or code, repeat by chance.  They count together with the
+words beside them, as the runs of a fixed number of words that begin and end with them.  Runs are so short
+that one changed word makes them dissimilar, so only equal ones match and they need no bands.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ SHINGLE = 5
 #: At a similarity of 0.8, bands of 3 values collide with probability 0.51 each, so 8 bands miss one
 #: pair in 300.
 BANDS, ROWS = 8, 3
-#: Shorter paragraphs repeat by chance and are passed over.
+#: Shorter paragraphs are looked at as runs of this many words.
 LEAST_WORDS = 10
 
 
@@ -45,21 +49,31 @@ def paragraph_ends(text: str) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.union1d(np.flatnonzero(cut) + 1, np.array(line_ends)).astype(np.int64)
 
 
-def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, and first word and number of words of each paragraph that is long enough."""
+def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Word hashes, first word and number of words of each paragraph, and how many come before the runs.
+
+    The runs stand for short paragraphs.
+    """
     hashes, ends = paragraph_ends(text)
     starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    long_enough = ends - starts >= LEAST_WORDS
-    return hashes, starts[long_enough], (ends - starts)[long_enough]
+    short = (ends - starts < LEAST_WORDS) & (ends > starts)
+    runs = np.union1d(starts[short], ends[short] - LEAST_WORDS)
+    runs = runs[(runs >= 0) & (runs + LEAST_WORDS <= len(hashes))]
+    whole = ends - starts >= LEAST_WORDS
+    lengths = np.concatenate([(ends - starts)[whole], np.full(len(runs), LEAST_WORDS)])
+    return hashes, np.concatenate([starts[whole], runs]).astype(np.int64), lengths.astype(np.int64), int(whole.sum())
 
 
-def band_keys(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit digest of each paragraph's shingles in order, and its key in every band."""
+def band_keys(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, whole: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit digest of each paragraph's shingles, and the keys of the first ``whole`` in every band."""
     shingles = run_hashes(hashes, SHINGLE)
     counts = lengths - SHINGLE + 1
     first = np.concatenate([[0], counts.cumsum()[:-1]]).astype(np.int64)
     held = shingles[np.repeat(starts - first, counts) + np.arange(counts.sum())]
     digest = np.add.reduceat((held ^ (held >> np.uint64(31))) * ODD, first)
+    if not whole:
+        return digest.view(np.int64), np.empty((0, BANDS), np.int64)
+    held, first = held[: counts[:whole].sum()], first[:whole]
     factors = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     lowest = np.stack([np.minimum.reduceat((held * f) ^ ((held * f) >> np.uint64(32)), first) for f in factors])
     salts = np.arange(BANDS, dtype=np.uint64) * ODD
@@ -71,11 +85,12 @@ def found_paragraphs(docs: DataFrame) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch["text"].to_pylist()):
-                hashes, starts, lengths = paragraphs(text or "")
+                hashes, starts, lengths, whole = paragraphs(text or "")
                 if len(starts):
-                    digest, keys = band_keys(hashes, starts, lengths)
+                    digest, keys = band_keys(hashes, starts, lengths, whole)
                     same = [pa.array([batch[c][row].as_py()] * len(starts), pa.int64()) for c in ("doc_id", "text_key")]
-                    bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS).cast(pa.list_(pa.int64()))
+                    ends = np.minimum(np.arange(len(starts) + 1), whole) * BANDS
+                    bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
                     arrays = [*same, pa.array(starts), pa.array(lengths), pa.array(digest), bands]
                     yield pa.RecordBatch.from_arrays(arrays, names)
 
@@ -125,7 +140,8 @@ def shared_passages(docs: DataFrame, threshold: float = 0.8, least_words: int =
     """
     found = stored(found_paragraphs(docs), "paragraphs")
     place = F.struct("doc_id", "text_key", "start", "n_words")
-    classes = stored(found.groupBy("class").agg(F.min(place).alias("place"), F.first("bands").alias("bands")), "paragraph-classes")
+    whole = found.where(F.size("bands") > 0)
+    classes = stored(whole.groupBy("class").agg(F.min(place).alias("place"), F.first("bands").alias("bands")), "paragraph-classes")
     banded = classes.select("class", F.explode("bands").alias("value"))
     crowded = stored(banded.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1"), "crowded-bands")
     lists = stored(banded.join(crowded, "value"), "band-classes")
@@ -156,11 +172,14 @@ def shared_passages(docs: DataFrame, threshold: float = 0.8, least_words: int =
     owners = grouped.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     repeated = stored(owners.where("first_doc_id < last_doc_id").drop("last_doc_id"), "repeated-passages")
     hits = grouped.join(repeated, "component")
-    within = Window.partitionBy("doc_id", "text_key").orderBy("start")
-    fresh = F.coalesce(F.lag(F.col("start") + F.col("n_words")).over(within) < F.col("start"), F.lit(True))
+    hits = hits.withColumn("end", F.col("start") + F.col("n_words"))
+    within = Window.partitionBy("doc_id", "text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Runs overlap their neighbours, so a passage reaches as far as any paragraph before.
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.coalesce(F.max("end").over(before) < F.col("start"), F.lit(True))
     spans = hits.withColumn("fresh", fresh.cast("int")).withColumn("passage", F.sum("fresh").over(within))
     merged = spans.groupBy("doc_id", "text_key", "passage").agg(
-        F.min("start").alias("start"), F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id")
+        F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("n_words"), F.min("first_doc_id").alias("first_doc_id")
     )
     return merged.where(F.col("n_words") >= least_words).select(
         "doc_id", "start", "n_words", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed")

@@ -150,6 +150,15 @@ def test_edited_copies_of_a_passage_are_linked_through_their_original(spark):
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, 0) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("line", [1, 4, 9, 15])
+def test_shared_passage_of_short_lines_is_found_whole(spark, line):
+    words = made_up(4, 60).split()
+    shared = "\n".join(" ".join(words[i : i + line]) for i in range(0, 60, line))
+    texts = [f"{made_up(20 + i, 30 + i)}\n{shared}\n{made_up(30 + i, 30)}" for i in range(3)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.n_words, r.first_doc_id) for r in found} == {(i, 30 + i, 60, 0) for i in range(3)}
+
+
 def test_packing_keeps_every_token(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
