@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +24,64 @@ from assay.sources import read_table
 WINDOW = 256
 BLOCK = 2048
 BITS = 62
+#: Vectors of a label that show how hash bits split it.
+SAMPLE = 4096
 #: Share of pairs just at the threshold that all passes together may miss.
 MISSED = 0.01
 
 
-def passes_needed(largest_group: int, threshold: float) -> int:
+def hash_codes(units: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    return (units @ planes > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
+
+
+def passes_needed(units: np.ndarray, count: int, threshold: float, trials: int = 512) -> int:
     """Passes after which a pair at the threshold has shared a window, but for :data:`MISSED`.
 
-    Two vectors agree in a bit with a probability set by their angle, and must agree in as many leading
-    bits as it takes to narrow their group down to a window.
+    ``units`` are a sample of ``count`` vectors.  Some of them get a made partner at the threshold.  Trial
+    hashes show in how many leading bits the two agree and how many vectors agree in these bits too, which
+    takes more bits where vectors have a common direction and bits split them unevenly.
     """
-    agree = 1 - math.acos(threshold) / math.pi
-    together = agree ** max(math.log2(max(largest_group, 1) / WINDOW), 0)
-    return max(2, math.ceil(math.log(MISSED) / math.log(1 - together))) if together < 1 - MISSED else 2
+    rng = np.random.default_rng(7)
+    near = (units[:200] @ units.T >= threshold).sum(1) - 1
+    probes = units[:200][near * count <= WINDOW * len(units)]  # larger groups of close vectors are chained
+    if count <= WINDOW or not len(probes) or units.shape[1] < 2:
+        return 2
+    aside = rng.standard_normal(probes.shape)
+    aside -= (aside * probes).sum(1, keepdims=True) * probes
+    partners = threshold * probes + math.sqrt(1 - threshold**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    together = np.zeros(len(probes))
+    for _ in range(trials):
+        planes = rng.standard_normal((units.shape[1], BITS))
+        codes, own = np.sort(hash_codes(units, planes)), hash_codes(probes, planes)
+        differing = np.frexp((own ^ hash_codes(partners, planes)).astype(np.float64))[1].astype(np.int64)
+        low = own >> differing << differing
+        seen = np.searchsorted(codes, low + (1 << differing) - 1, "right") - np.searchsorted(codes, low) - 1
+        # A sample does not show small groups; there the split of each bit tells their size.
+        ones = (units @ planes > 0).mean(0)
+        sides = np.where(probes @ planes > 0, ones, 1 - ones).cumprod(1)
+        split = np.concatenate([np.ones((len(probes), 1)), sides], 1)[np.arange(len(probes)), BITS - differing]
+        together += count * np.maximum(seen / len(units), split) <= WINDOW
+    chance, passes = np.maximum(together, 0.5) / trials, 2
+    while ((1 - chance) ** passes).mean() > MISSED:
+        passes += 1
+    return passes
+
+
+def passes_by_label(usable: DataFrame, threshold: float) -> DataFrame:
+    """``of_label``, ``of_size`` and ``passes`` of all labels that are larger than a window."""
+
+    def measured(table: pa.Table) -> pa.Table:
+        units = unit_vectors(table["embedding"].combine_chunks())
+        passes = passes_needed(units, table["count"][0].as_py(), threshold)
+        return table.slice(0, 1).select(["of_label", "of_size"]).append_column("passes", pa.array([passes], pa.int32()))
+
+    large = usable.groupBy(F.col("label").alias("of_label"), F.col("size").alias("of_size")).count().where(F.col("count") > WINDOW)
+    large = stored(large, "large-labels")
+    same = (F.col("label") == F.col("of_label")) & (F.col("size") == F.col("of_size"))
+    picked = F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / SAMPLE)) == 0
+    sample = usable.join(large, same).where(picked).select("of_label", "of_size", "count", "embedding")
+    schema = f"of_label {dict(usable.dtypes)['label']}, of_size int, passes int"
+    return stored(sample.groupBy("of_label", "of_size").applyInArrow(measured, schema), "label-passes")
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -56,18 +102,21 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def sorted_passes(usable: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Every vector once for each pass, sorted by pass, label, size and hash bits."""
+def sorted_passes(usable: DataFrame, seed: int) -> DataFrame:
+    """Every vector once for each of its ``passes``, sorted by pass, label, size and hash bits."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["size"].to_numpy()
             for size in np.unique(sizes):
                 rows = batch.filter(pa.array(sizes == size))
-                units = unit_vectors(rows["embedding"])
-                for number in range(passes):
+                units, wanted = unit_vectors(rows["embedding"]), rows["passes"].to_numpy()
+                for number in range(wanted.max()):
+                    if wanted.min() <= number:
+                        more = wanted > number
+                        rows, units, wanted = rows.filter(pa.array(more)), units[more], wanted[more]
                     planes = np.random.default_rng([seed, number, int(size)]).standard_normal((int(size), BITS))
-                    code = (units @ planes > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
+                    code = hash_codes(units, planes)
                     columns = [pa.array(np.full(len(code), number, np.int32)), rows["label"], rows["size"], pa.array(code)]
                     yield pa.RecordBatch.from_arrays([*columns, rows["key"], rows["embedding"]], names)
 
@@ -78,32 +127,54 @@ def sorted_passes(usable: DataFrame, passes: int, seed: int) -> DataFrame:
     return usable.mapInArrow(coded, schema).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def neighbour_links(rows: pa.Table, threshold: float) -> pa.Table:
+    """Links between ``rows`` of equal pass, label and size, thinned to what keeps them connected."""
+    group = list(zip(*(rows[c].to_pylist() for c in ("pass", "label", "size")), strict=True))
+    keys, ends = rows["key"].to_pylist(), ([], [])
+    for g in dict.fromkeys(group):
+        held = np.array([i for i, x in enumerate(group) if x == g])
+        units = unit_vectors(rows["embedding"].take(pa.array(held)).combine_chunks())
+        close = units @ units.T >= threshold
+        root, old = np.arange(len(held)), None
+        while old is None or (root != old).any():  # spread the smallest row number over links
+            old, root = root, np.where(close, root, len(held)).min(1)
+            root = np.minimum(root, old)
+        for end, side in zip(ends, (held, held[root]), strict=True):
+            end += [keys[i] for i in side[root != np.arange(len(held))]]
+    return pa.table({name: pa.array(end, pa.binary()) for name, end in zip("ab", ends, strict=True)})
+
+
 def window_links(passes: DataFrame, threshold: float) -> DataFrame:
-    """Links between neighbours, thinned to what keeps the found pairs connected."""
+    """Links between neighbours, also where one partition ends and the next begins."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+        def border(rows: pa.Table, number: int) -> list[pa.RecordBatch]:
+            whole = {"a": pa.nulls(len(rows), pa.binary()), "b": pa.nulls(len(rows), pa.binary())}
+            whole |= {"border": pa.array(np.full(len(rows), number, np.int32))} | {c: rows[c] for c in names}
+            return pa.table(whole).to_batches()
+
+        first = before = None
         for batch in batches:
             for start in range(0, batch.num_rows, WINDOW):
                 here = pa.Table.from_batches([batch.slice(start, WINDOW)])
                 both = pa.concat_tables([before, here]) if before else here
-                before = here
-                group = list(zip(*(both[c].to_pylist() for c in ("pass", "label", "size")), strict=True))
-                keys = both["key"].to_pylist()
-                for g in dict.fromkeys(group):
-                    rows = np.array([i for i, x in enumerate(group) if x == g])
-                    units = unit_vectors(both["embedding"].take(pa.array(rows)).combine_chunks())
-                    close = units @ units.T >= threshold
-                    root, old = np.arange(len(rows)), None
-                    while old is None or (root != old).any():  # spread the smallest row number over links
-                        old, root = root, np.where(close, root, len(rows)).min(1)
-                        root = np.minimum(root, old)
-                    apart = np.flatnonzero(root != np.arange(len(rows)))
-                    if len(apart):
-                        ends = [[keys[rows[i]] for i in side] for side in (apart, root[apart])]
-                        yield pa.RecordBatch.from_arrays([pa.array(e, pa.binary()) for e in ends], ["a", "b"])
-
-    return passes.mapInArrow(linked, "a binary, b binary")
+                before = both.slice(max(0, len(both) - WINDOW))
+                if first is None or len(first) < WINDOW:
+                    first = both.slice(0, WINDOW)
+                links = neighbour_links(both, threshold)
+                if len(links):
+                    empty = {c: pa.nulls(len(links), both.schema.field(c).type) for c in names}
+                    yield from pa.table({"a": links["a"], "b": links["b"], "border": pa.nulls(len(links), pa.int32())} | empty).to_batches()
+        if before:
+            number = TaskContext.get().partitionId()
+            yield from [*border(first, number), *border(before, number + 1)]
+
+    names = passes.columns
+    schema = ", ".join(["a binary, b binary, border int", *(f"`{name}` {kind}" for name, kind in passes.dtypes)])
+    found = stored(passes.mapInArrow(linked, schema), "window-links")
+    borders = found.where("border is not null").groupBy("border")
+    across = borders.applyInArrow(lambda rows: neighbour_links(rows, threshold), "a binary, b binary")
+    return found.where("border is null").select("a", "b").unionByName(across)
 
 
 def counted_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -140,15 +211,17 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, passes: int
     Vectors of equal label and size are linked when their cosine, in double precision, is at least
     ``threshold``.  ``component_id`` is the smallest vec_id reachable.  Vectors that are null, zero or
     hold a null or non-finite value, and those without a label, have no links.  A row that occurs
-    several times is linked with its repetitions.  ``passes`` follows from the largest label if not set.
+    several times is linked with its repetitions.  ``passes`` is measured for each label if not set.
     """
     both_hashes = [F.hex(F.xxhash64(F.lit(i), "vec_id", "label", "embedding")) for i in (0, 1)]
     keyed = vectors.select("vec_id", "label", "embedding", F.unhex(F.concat(*[F.lpad(h, 16, "0") for h in both_hashes])).alias("key"))
     usable = stored(usable_vectors(keyed), "vectors")
     if passes is None:
-        largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-        passes = passes_needed(largest, threshold)
-    groups = connected_components(window_links(sorted_passes(usable, passes, seed), threshold))
+        same = (F.col("label") == F.col("of_label")) & (F.col("size") == F.col("of_size"))
+        dealt = usable.join(passes_by_label(usable, threshold), same, "left").withColumn("passes", F.coalesce("passes", F.lit(2)))
+    else:
+        dealt = usable.withColumn("passes", F.lit(passes))
+    groups = connected_components(window_links(sorted_passes(dealt, seed), threshold))
     repeated = usable.where("times > 1").select(F.col("key").alias("node"), F.col("key").alias("component"))
     groups = groups.unionByName(repeated.join(groups, "node", "left_anti")).withColumnRenamed("node", "key")
     members = stored(usable.join(groups, "key"), "linked-vectors")

@@ -45,3 +45,31 @@ def test_vector_groups_match_brute_force(spark):
     expected = Counter((r[0], int(n) - 1, int(g)) for r, n, g in zip(usable, close.sum(1), group, strict=True))
     expected.update((r[0], 0, r[0]) for r in rows[600:-1])
     assert Counter((r.vec_id, r.n_links, r.component_id) for r in got) == expected
+
+
+def test_pairs_with_a_common_direction_are_found(spark):
+    """Isolated pairs just above the threshold among vectors at a mean cosine of 0.8."""
+    rng = np.random.default_rng(3)
+    units = rng.standard_normal((30000, 64))
+    units[:, 0] = 0
+    units *= np.sqrt(0.2) / np.linalg.norm(units, axis=1, keepdims=True)
+    units[:, 0] = np.sqrt(0.8)
+    aside = rng.standard_normal((1000, 64))
+    aside[:, 0] = 0
+    own = units[:1000, 1:] / np.sqrt(0.2)
+    aside[:, 1:] -= (aside[:, 1:] * own).sum(1, keepdims=True) * own
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    turn = 1 - (1 - 0.935) / 0.2  # the cosine without the common direction
+    units[1000:2000, 1:] = np.sqrt(0.2) * (turn * own + np.sqrt(1 - turn**2) * aside[:, 1:])
+    table = spark.createDataFrame([(i, x, 1) for i, x in enumerate(units.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vectors.near_vector_groups(table).collect()}
+    assert sum(got[i] > 0 for i in range(1000, 2000)) >= 985
+
+
+def test_pairs_across_partitions_are_found(spark):
+    """Neighbours in one sorted pass, with a partition's end between them."""
+    rows = [(0, 1, 2, i, bytes([i]), [float(np.cos(i // 2)), float(np.sin(i // 2))]) for i in range(6)]
+    schema = "pass int, label int, size int, code long, key binary, embedding array<double>"
+    passes = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema)
+    links = {frozenset((bytes(r.a), bytes(r.b))) for r in vectors.window_links(passes, 0.999).collect()}
+    assert links == {frozenset((bytes([i]), bytes([i + 1]))) for i in (0, 2, 4)}
