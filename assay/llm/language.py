@@ -14,11 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from assay.sources import read_table
 
 DEPTH = 4  # a context of up to three bytes, and the byte it predicts
 CHUNK = 1 << 20  # bytes scored at once
+#: Bits a byte takes uncoded.  A text that no language codes in less is in none of them.
+PLAIN_BITS = 8
 
 
 def grams(data: np.ndarray, length: int) -> np.ndarray:
@@ -149,30 +152,32 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 500) -> C
 
 
 def identify_languages(docs: DataFrame, tree: ContextTree | None) -> DataFrame:
-    """Each row of ``docs`` as struct ``document``, with ``lang_pred`` and ``score``.
+    """Each row of ``docs`` as struct ``document``, with ``lang_pred``, ``score`` and ``bits``.
 
     Whole texts are scored.  ``score`` is the probability of the winner when all languages are equally
-    likely beforehand.  Texts that are null or have no letter are ``und`` with score 0, as is
-    everything if there was nothing to learn from.
+    likely beforehand, and ``bits`` what a byte costs in that language.  Texts that are null or have no
+    letter are ``und`` with score 0 and null ``bits``, as is everything if there was nothing to learn from.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tree and tuple(tree))
 
-    def verdict(text: str | None, tree: ContextTree | None) -> tuple[str, float]:
+    def verdict(text: str | None, tree: ContextTree | None) -> tuple[str, float, float | None]:
         if not text or not tree or not any(map(str.isalpha, text)):
-            return "und", 0.0
+            return "und", 0.0, None
         bits = tree.total(text)
-        return tree.languages[int(bits.argmin())], float(1 / np.exp2(np.maximum(bits.min() - bits, -1000)).sum())
+        score = float(1 / np.exp2(np.maximum(bits.min() - bits, -1000)).sum())
+        return tree.languages[int(bits.argmin())], score, float(bits.min()) / len(text.encode())
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = ContextTree(*shared.value) if shared.value else None
         for batch in batches:
             verdicts = [verdict(text, tree) for text in batch["text"].to_pylist()]
-            columns = [pa.array([v[0] for v in verdicts], pa.string()), pa.array([v[1] for v in verdicts], pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch["document"], *columns], ["document", "lang_pred", "score"])
+            kinds = (pa.string(), pa.float64(), pa.float64())
+            columns = [pa.array([v[i] for v in verdicts], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch["document"], *columns], ["document", "lang_pred", "score", "bits"])
 
     whole = docs.select(F.struct("*").alias("document"), "text")
-    kind = whole.schema["document"].dataType.simpleString()
-    return whole.mapInArrow(identified, f"document {kind}, lang_pred string, score double")
+    schema = StructType([whole.schema["document"]]).add("lang_pred", StringType())
+    return whole.mapInArrow(identified, schema.add("score", DoubleType()).add("bits", DoubleType()))
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
@@ -191,6 +196,11 @@ def documents_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language that the labelled rows teach."""
+    """The rows of ``docs`` whose text is in a language that the labelled rows teach.
+
+    Texts without a letter go, and texts that cost at least :data:`PLAIN_BITS` a byte in every learned
+    language: those are in another one, or in none.  If no row has a language there is nothing to
+    judge by, and all rows stay.
+    """
     tree = learn_languages(docs.select("doc_id", "text", "lang"))
-    return identify_languages(docs, tree).where("lang_pred <> 'und'").select("document.*")
+    return docs if tree is None else identify_languages(docs, tree).where(F.col("bits") < PLAIN_BITS).select("document.*")

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -36,6 +36,14 @@ SLACK = 4.0
 #: Lists up to this long are compared pair by pair, longer ones in blocks of whole sets.
 SHORT_LIST = 32
 BLOCK = 512
+#: Shingles that a block holds on average at most, so long texts make smaller blocks.
+BLOCK_SHINGLES = 1 << 20
+
+
+def arrays(column: pa.ListArray) -> list[np.ndarray]:
+    """The rows of a list column without a copy of their values."""
+    values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return [values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
 def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
@@ -61,7 +69,8 @@ def sketched(docs: DataFrame, words_per_shingle: int) -> DataFrame:
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (shingle_set(text, words_per_shingle) for text in batch["text"].to_pylist())
-            rows = [(len(s), xxh3_128_digest(s.tobytes()), s[:RETAINED].view(np.int64)) for s in sets]
+            # The sketch is a copy: a slice would keep every whole set until the batch is done.
+            rows = [(len(s), xxh3_128_digest(s.tobytes()), s[:RETAINED].view(np.int64).copy()) for s in sets]
             kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else []
             if rows:
@@ -86,8 +95,7 @@ def listed_values(classes: DataFrame, threshold: float) -> DataFrame:
         often = shared.value
         for batch in batches:
             values, classes_, sizes, typical = [], [], [], []
-            for key, n, sketch in zip(*(batch[c].to_pylist() for c in ("class", "n", "sketch")), strict=True):
-                held = np.array(sketch, np.int64)
+            for key, n, held in zip(batch["class"].to_pylist(), batch["n"].to_pylist(), arrays(batch["sketch"]), strict=True):
                 uses = often[np.fmod(held, CELLS) + CELLS]
                 least_common = len(held) * (threshold - SLACK * sampling_error(np.array(n), threshold))
                 first = len(held) - int(np.ceil(least_common - 1e-9)) + 1
@@ -118,8 +126,9 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float) -> Data
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for n_a, n_b, a, b in zip(*(batch[c].to_pylist() for c in ("n_a", "n_b", "sketch_a", "sketch_b")), strict=True):
-                a, b = (np.array(x, np.int64).view(np.uint64) for x in (a, b))
+            sizes = (batch[c].to_pylist() for c in ("n_a", "n_b"))
+            for n_a, n_b, a, b in zip(*sizes, arrays(batch["sketch_a"]), arrays(batch["sketch_b"]), strict=True):
+                a, b = a.view(np.uint64), b.view(np.uint64)
                 union, least = np.union1d(a, b), threshold
                 if max(n_a, n_b) > RETAINED:  # otherwise the sketches are the whole sets
                     union = union[:RETAINED]
@@ -140,8 +149,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words_per_shingle: int, th
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist(), strict=True):
-                a, b = shingle_set(a, words_per_shingle), shingle_set(b, words_per_shingle)
+            for a, b in zip(batch["text_a"], batch["text_b"], strict=True):
+                a, b = shingle_set(a.as_py(), words_per_shingle), shingle_set(b.as_py(), words_per_shingle)
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(common >= threshold * (len(a) + len(b) - common) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -197,13 +206,19 @@ def classes_apart(lists: DataFrame, hubs: DataFrame, grouped: DataFrame) -> Data
         *lists.columns, "classes", F.coalesce("component", "class").alias("component"),
         F.coalesce("hub_component", "hub").alias("hub_component"),
     ).withColumn("outside", F.col("component") != F.col("hub_component"))
-    counted = placed.groupBy("value").agg(F.count_if("outside").alias("outsiders")).where("outsiders > 0")
+    counted = placed.groupBy("value").agg(
+        F.count_if("outside").alias("outsiders"), F.sum("n").alias("held"),
+        F.sum(F.when(F.col("outside"), F.col("n"))).alias("held_outside"),
+    ).where("outsiders > 0")
     return stored(placed.join(stored(counted, "lists-apart"), "value"), "classes-apart")
 
 
 def long_lists(apart: DataFrame) -> DataFrame:
+    def blocks(members: str, held: str) -> Column:
+        return F.greatest(F.ceil(F.col(members) / BLOCK), F.ceil(F.col(held) / BLOCK_SHINGLES))
+
     return apart.where(F.col("classes") > SHORT_LIST).withColumns({
-        "blocks": F.ceil(F.col("classes") / BLOCK), "outside_blocks": F.ceil(F.col("outsiders") / BLOCK),
+        "blocks": blocks("classes", "held"), "outside_blocks": blocks("outsiders", "held_outside"),
     })
 
 
@@ -220,7 +235,7 @@ def links_in_blocks(apart: DataFrame, sets: DataFrame, threshold: float) -> Data
         low, high = np.flatnonzero(outside), np.flatnonzero(~outside)
         keys, ends = table["class"].to_pylist(), ([], [])
         if len(low) and len(high):
-            sets = [np.array(s, np.int64) for s in table["shingles"].to_pylist()]
+            sets = arrays(table["shingles"].combine_chunks())
             sizes = np.array([len(s) for s in sets], np.float64)
             common = common_counts(sets, low, high)
             close = common >= threshold * (sizes[low][:, None] + sizes[high] - common) - 1e-6
@@ -253,14 +268,8 @@ def ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Documents are linked at a Jaccard similarity of at least ``threshold``; ``component_id`` is the
-    smallest doc_id reachable over links and ``kept`` marks the document that bears it.  Texts that
-    are null or have no word are linked with nothing.  Rows that repeat a doc_id keep their own rows;
-    rows without one are kept unless a document with an id is in their group.
-    """
+def grouped_documents(docs: DataFrame, words_per_shingle: int, threshold: float) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``component``, the group, of every row of ``docs``."""
     documents = stored(sketched(docs, words_per_shingle), "sketches")
     first = F.min_by(F.struct("doc_id", "text_key", F.col("n_shingles").alias("n"), "sketch"), F.struct("doc_id", "text_key"))
     classes = stored(
@@ -298,9 +307,20 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold
     block_links = links_in_blocks(long, stored(shingle_sets(long_texts, words_per_shingle), "list-sets"), threshold)
     grouped = connected_components(hub_links.unionByName(rest_links).unionByName(block_links))
 
-    named = documents.select("doc_id", "n_shingles", "class").join(
-        grouped.withColumnRenamed("node", "class"), "class", "left"
-    ).withColumn("component", F.coalesce("component", "class"))
+    return documents.drop("sketch").join(grouped.withColumnRenamed("node", "class"), "class", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "class").alias("component")
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents are linked at a Jaccard similarity of at least ``threshold``; ``component_id`` is the
+    smallest doc_id reachable over links and ``kept`` marks the document that bears it.  Texts that
+    are null or have no word are linked with nothing.  Rows that repeat a doc_id keep their own rows;
+    rows without one are kept unless a document with an id is in their group.
+    """
+    named = grouped_documents(docs, words_per_shingle, threshold)
     smallest = stored(
         named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "smallest-ids"
     )
@@ -316,8 +336,26 @@ def documents_without_near_copies(spark: SparkSession, data_dir: str) -> DataFra
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), words_per_shingle=3, threshold=0.85)
 
 
-def one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` without near copies: of each group the documents with its smallest doc_id stay."""
-    dropped = near_duplicate_groups(docs, **settings).where("not kept").select(F.col("doc_id").alias("copy_id"))
-    whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("own_id"))
-    return whole.join(dropped, F.col("own_id") == F.col("copy_id"), "left_anti").select("document.*")
+def one_of_each_group(docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` without near copies: exactly one row of each group stays.
+
+    It is the one with the smallest doc_id, rows without an id last.  Rows are told apart by id and
+    text, so a text that shares its id with a copy stays, and of equal rows one does.  Texts that are
+    null or have no word are in no group and all stay.
+    """
+    row = ["doc_id", "text_key"]
+    members = stored(grouped_documents(docs, words_per_shingle, threshold).where("n_shingles > 0"), "group-rows")
+    rows = members.groupBy("component", *row).agg(F.count("*").alias("times"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *row)).alias("first")
+    firsts = stored(rows.groupBy("component").agg(first), "group-firsts")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    verdicts = rows.join(firsts, "component").withColumn("is_first", is_first).where("not is_first or times > 1")
+    verdicts = stored(verdicts.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "is_first"), "copies")
+
+    own = [F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_key")]
+    whole = docs.select(F.struct("*").alias("document"), *own)
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("key"))
+    repeated = verdicts.where("is_first")
+    one_each = thinned(whole, ["own_id", "own_key"], repeated, ["id", "key"]).join(repeated, same, "left_semi")
+    alone = whole.join(verdicts, same, "left_anti")
+    return alone.unionByName(one_each.dropDuplicates(["own_id", "own_key"])).select("document.*")

@@ -153,7 +153,8 @@ def shared_passages(docs: DataFrame, threshold: float = 0.8, least_words: int =
         ),
         "band-hubs",
     )
-    lists = lists.select("value", "class")
+    # A hash cuts paragraphs about every 128 words, so the number of classes alone bounds a block.
+    lists = lists.select("value", "class", F.lit(128).alias("n"))
     near_hub = lists.join(hubs, "value").where("class <> hub")
     pairs = stored(near_hub.select(*ordered("class", "hub")).distinct(), "paragraph-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()

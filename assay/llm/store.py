@@ -9,12 +9,25 @@ from pyspark.sql import DataFrame
 from assay.session import scratch_path
 
 
+#: Rows go to Python workers in batches of at most so many bytes, however long their texts are.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder of shared scratch storage and read it back.
 
     Later steps start from the files, so a lost executor costs a re-read and not the whole lineage,
     and Spark knows the table's real size when it picks a join.
     """
-    path = scratch_path(df.sparkSession, "llm", f"{name}-{uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, "llm", f"{name}-{uuid4().hex}")
+    before = spark.conf.get(BATCH_SETTING, None)
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_SETTING)
+        else:
+            spark.conf.set(BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
