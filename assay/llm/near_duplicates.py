@@ -27,7 +27,9 @@ from assay.llm.thinning import thinned
 from assay.llm.words import run_hashes, word_hashes
 from assay.sources import read_table
 
-RETAINED = 64
+#: With half as many values the lists and sketches that are shuffled are half as large; the slack below widens
+#: to keep the chance of a miss.
+RETAINED = 32
 #: Retained values are counted by this many hash cells to order them by rarity.  Cells only steer the
 #: order, which may be any; a fixed number keeps what reaches the driver bounded.
 CELLS = 1 << 18
