@@ -19,13 +19,13 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from assay.llm.packing import SPLIT, encoder
-from assay.llm.store import stored
 from assay.sources import read_table
 
 #: Words of a chunk, but for its last text, which is never cut.
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 23
 
 
 @lru_cache(maxsize=2)
@@ -44,16 +44,25 @@ def read_ranks(ranks_file: str) -> bytes:
 
 
 def word_chunks(docs: DataFrame) -> DataFrame:
-    """``chunk``, its distinct ``words``, and its texts: ``doc_ids``, ``lengths`` in words and ``positions``."""
+    """``chunk``, its distinct ``words``, and its texts: ``doc_ids``, ``lengths`` in words and ``positions``.
+
+    ``chunk`` is a digest of what the chunk holds, so it is the same whenever the rows are read again.
+    """
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(SPLIT).findall
 
         def chunk() -> pa.RecordBatch:
-            held = np.concatenate(numbers) if numbers else np.empty(0, np.uint32)
-            small = held.astype(np.min_scalar_type(len(number)))
-            packed = pa.compress(small.tobytes(), codec="zstd", asbytes=True)
-            columns = [[list(number)], [doc_ids], [[len(n) for n in numbers]], [packed], [small.itemsize]]
+            lengths = [len(n) for n in numbers]
+            held, words = np.concatenate(numbers), np.array(list(number), object)
+            # Frequent words first: most numbers are then small, and compress well byte by byte.
+            order = np.bincount(held, minlength=len(words)).argsort(kind="stable")[::-1]
+            place = np.empty(len(words), "<u4")
+            place[order] = np.arange(len(words))
+            planes = place[held].view(np.uint8).reshape(-1, 4).T.tobytes()
+            digest = xxh3_64_intdigest(repr((doc_ids, lengths)).encode() + planes) >> 1
+            packed = pa.compress(planes, codec="zstd", asbytes=True)
+            columns = [[digest], [words[order]], [doc_ids], [lengths], [packed]]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
         def fresh() -> tuple[defaultdict, list, list]:
@@ -61,13 +70,12 @@ def word_chunks(docs: DataFrame) -> DataFrame:
             number.default_factory = number.__len__  # a new word takes the next number
             return number, [], []
 
-        number, doc_ids, numbers = fresh()
-        size = 0
+        (number, doc_ids, numbers), size = fresh(), 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 words = split(text.as_py() or "")
                 doc_ids.append(doc_id)
-                numbers.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
+                numbers.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
                 size += len(words) + 1
                 if size >= CHUNK_WORDS:
                     yield chunk()
@@ -75,24 +83,33 @@ def word_chunks(docs: DataFrame) -> DataFrame:
         if doc_ids:
             yield chunk()
 
-    names = ["words", "doc_ids", "lengths", "positions", "width"]
-    kinds = [pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int32()]
-    schema = "words array<string>, doc_ids array<long>, lengths array<long>, positions binary, width int"
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(chunked, schema).withColumn("chunk", F.monotonically_increasing_id())
+    names = ["chunk", "words", "doc_ids", "lengths", "positions"]
+    kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+    schema = "chunk long, words array<string>, doc_ids array<long>, lengths array<long>, positions binary"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(chunked, schema)
 
 
-def encoded_words(words: DataFrame, ranks_file: str) -> DataFrame:
-    """``word`` and its ``ids`` for every row of ``words``."""
-    ranks = words.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+def encoded_words(held: DataFrame, ranks_file: str) -> DataFrame:
+    """``of_chunk``, ``number`` and ``ids`` for every ``word`` of ``held``.
+
+    Equal words meet in one task, side by side, and are encoded once.  No word is in a chunk twice, so none
+    has more than a small share of the rows.
+    """
+    ranks = held.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ranks_encoder(ranks.value).encode_ordinary
+        encode, last, ids = ranks_encoder(ranks.value).encode_ordinary, None, None
         for batch in batches:
-            ids = [encode(word) for word in batch["word"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            column = []
+            for word in batch["word"].to_pylist():
+                if word != last:
+                    last, ids = word, encode(word)
+                column.append(ids)
+            columns = [batch["of_chunk"], batch["number"], pa.array(column, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["of_chunk", "number", "ids"])
 
-    return words.select("word").mapInArrow(encoded, "word string, ids array<int>")
+    together = held.repartition("word").sortWithinPartitions("word")
+    return together.mapInArrow(encoded, "of_chunk long, number int, ids array<int>")
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -105,31 +122,34 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row of ``docs``, by the ranks in a vocabulary file.
 
     Whole texts are encoded, without special tokens.  A null or empty text has no ids.  Repeated rows are
-    encoded each on their own; an empty table gives no rows.
+    encoded each on their own; an empty table gives no rows.  ``docs`` is read twice, which costs less than
+    storing the positions of all words, so it must give the same rows in the same order both times.
     """
-    chunks = stored(word_chunks(docs), "word-chunks")
+    chunks = word_chunks(docs)
     held = chunks.select(F.col("chunk").alias("of_chunk"), F.posexplode("words").alias("number", "word"))
-    encoded = stored(encoded_words(held.select("word").distinct(), ranks_file or default_ranks_file()), "encoded-words")
-    joined_back = held.join(encoded, "word").select("of_chunk", "number", "ids")
+    joined_back = encoded_words(held, ranks_file or default_ranks_file())
 
-    def placed(chunk: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("number")
+    def placed(chunks: pa.Table, words: pa.Table) -> pa.Table:
+        # Equal chunks have one digest and each bring the same words.
+        words = words.take(pa.array(np.unique(words["number"].to_numpy(), return_index=True)[1]))
         ids = words["ids"].combine_chunks()
-        values, ends = ids.flatten().to_numpy(zero_copy_only=False), ids.offsets.to_numpy().astype(np.int64)
-        ends = ends - ends[:1].sum()
-        tables = []
-        for row in chunk.to_pylist():  # one
-            lengths = np.array(row["lengths"], np.int64)
-            raw = pa.decompress(row["positions"], int(lengths.sum()) * row["width"], codec="zstd", asbytes=True)
-            positions = np.frombuffer(raw, f"u{row['width']}").astype(np.int64)
-            tokens = np.diff(ends)[positions]
-            offsets = np.concatenate([[0], tokens.cumsum()])[np.concatenate([[0], lengths.cumsum()])]
-            laid_out = values[runs(ends[:-1][positions], tokens)]
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(laid_out, pa.int32()))
-            tables.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": lists}))
-        return pa.concat_tables(tables)
-
-    texts = chunks.select("chunk", "doc_ids", "lengths", "positions", "width")
+        tokens_of, first = np.diff(ids.offsets.to_numpy()).astype(np.int64), ids.offsets.to_numpy()[:-1].astype(np.int64)
+        values, tables = ids.values.to_numpy(zero_copy_only=False), []
+        for doc_ids, lengths, packed in zip(*(chunks[c].to_pylist() for c in ("doc_ids", "lengths", "positions")), strict=True):
+            planes = pa.decompress(packed, 4 * sum(lengths), codec="zstd", asbytes=True)
+            positions = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+            if len(positions) and positions.max() >= len(tokens_of):
+                raise ValueError("the documents changed between two reads; store them first")
+            tokens = tokens_of[positions]
+            offsets = np.concatenate([[0], tokens.cumsum()])[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
+            lists = pa.ListArray.from_arrays(
+                pa.array(offsets, pa.int32()), pa.array(values[runs(first[positions], tokens)], pa.int32())
+            )
+            tables.append(pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": lists}))
+        return pa.concat_tables(tables) if tables else placed_schema.empty_table()
+
+    placed_schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
+    texts = chunks.select("chunk", "doc_ids", "lengths", "positions")
     return texts.groupBy("chunk").cogroup(joined_back.groupBy("of_chunk")).applyInArrow(placed, "doc_id long, ids array<int>")
 
 
