@@ -89,13 +89,18 @@ def word_chunks(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(chunked, schema)
 
 
-def encoded_words(held: DataFrame, ranks_file: str) -> DataFrame:
-    """``of_chunk``, ``number`` and ``ids`` for every ``word`` of ``held``.
+def id_type(ranks: bytes) -> np.dtype:
+    """The narrowest type that holds every id of a vocabulary, in which ids are packed while shuffled."""
+    return np.min_scalar_type(max((int(line.split()[1]) for line in ranks.splitlines() if line), default=0))
+
+
+def encoded_words(held: DataFrame, ranks: bytes) -> DataFrame:
+    """``of_chunk``, ``number`` and packed ``ids`` for every ``word`` of ``held``.
 
     Equal words meet in one task, side by side, and are encoded once.  No word is in a chunk twice, so none
     has more than a small share of the rows.
     """
-    ranks = held.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    kind, ranks = id_type(ranks), held.sparkSession.sparkContext.broadcast(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, last, ids = ranks_encoder(ranks.value).encode_ordinary, None, None
@@ -103,13 +108,13 @@ def encoded_words(held: DataFrame, ranks_file: str) -> DataFrame:
             column = []
             for word in batch["word"].to_pylist():
                 if word != last:
-                    last, ids = word, encode(word)
+                    last, ids = word, np.array(encode(word), kind).tobytes()
                 column.append(ids)
-            columns = [batch["of_chunk"], batch["number"], pa.array(column, pa.list_(pa.int32()))]
+            columns = [batch["of_chunk"], batch["number"], pa.array(column, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["of_chunk", "number", "ids"])
 
     together = held.repartition("word").sortWithinPartitions("word")
-    return together.mapInArrow(encoded, "of_chunk long, number int, ids array<int>")
+    return together.mapInArrow(encoded, "of_chunk long, number int, ids binary")
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -127,25 +132,30 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """
     chunks = word_chunks(docs)
     held = chunks.select(F.col("chunk").alias("of_chunk"), F.posexplode("words").alias("number", "word"))
-    joined_back = encoded_words(held, ranks_file or default_ranks_file())
+    ranks = read_ranks(ranks_file or default_ranks_file())
+    joined_back, kind = encoded_words(held, ranks), id_type(ranks)
 
     def placed(chunks: pa.Table, words: pa.Table) -> pa.Table:
         # Equal chunks have one digest and each bring the same words.
         words = words.take(pa.array(np.unique(words["number"].to_numpy(), return_index=True)[1]))
-        ids = words["ids"].combine_chunks()
-        tokens_of, first = np.diff(ids.offsets.to_numpy()).astype(np.int64), ids.offsets.to_numpy()[:-1].astype(np.int64)
-        values, tables = ids.values.to_numpy(zero_copy_only=False), []
+        ids = words["ids"].to_pylist()
+        tokens_of = np.fromiter(map(len, ids), np.int64, len(ids)) // kind.itemsize
+        first, values = tokens_of.cumsum() - tokens_of, np.frombuffer(b"".join(ids), kind)
+        tables = []
         for doc_ids, lengths, packed in zip(*(chunks[c].to_pylist() for c in ("doc_ids", "lengths", "positions")), strict=True):
             planes = pa.decompress(packed, 4 * sum(lengths), codec="zstd", asbytes=True)
             positions = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
             if len(positions) and positions.max() >= len(tokens_of):
                 raise ValueError("the documents changed between two reads; store them first")
-            tokens = tokens_of[positions]
-            offsets = np.concatenate([[0], tokens.cumsum()])[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
-            lists = pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), pa.array(values[runs(first[positions], tokens)], pa.int32())
-            )
-            tables.append(pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": lists}))
+            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+            for start in range(0, len(doc_ids), 256):  # a few texts at a time
+                last = min(start + 256, len(doc_ids))
+                here = positions[ends[start] : ends[last]]
+                tokens = tokens_of[here]
+                offsets = np.concatenate([[0], tokens.cumsum()])[ends[start : last + 1] - ends[start]]
+                laid_out = values[runs(first[here], tokens)].astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(laid_out))
+                tables.append(pa.table({"doc_id": pa.array(doc_ids[start:last], pa.int64()), "ids": lists}))
         return pa.concat_tables(tables) if tables else placed_schema.empty_table()
 
     placed_schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
