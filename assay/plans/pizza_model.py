@@ -34,7 +34,7 @@ PIZZA_TABLES: list[TableSpec] = [
     TableSpec(
         "ingredient",
         (
-            _c("ingredient_id", "int", False, True),
+            _c("ingredient_id", "bigint", False, True),
             _c("ingredient_name", "varchar(100)", False),
             _c("unit_cost", "decimal(10,2)", False),
             _c("unit", "varchar(10)", False),
@@ -44,7 +44,7 @@ PIZZA_TABLES: list[TableSpec] = [
     TableSpec(
         "pizza_type",
         (
-            _c("pizza_type_id", "int", False, True),
+            _c("pizza_type_id", "bigint", False, True),
             _c("pizza_name", "varchar(100)", False),
             _c("base_price", "decimal(10,2)", False),
             _c("size", "varchar(20)"),
@@ -55,9 +55,9 @@ PIZZA_TABLES: list[TableSpec] = [
     TableSpec(
         "pizza_recipe",
         (
-            _c("recipe_id", "int", False, True),
-            _c("pizza_type_id", "int"),
-            _c("ingredient_id", "int"),
+            _c("recipe_id", "bigint", False, True),
+            _c("pizza_type_id", "bigint"),
+            _c("ingredient_id", "bigint"),
             _c("quantity_used", "decimal(10,2)", False),
         ),
         ("recipe_id",),
@@ -66,8 +66,8 @@ PIZZA_TABLES: list[TableSpec] = [
     TableSpec(
         "production_batch",
         (
-            _c("batch_id", "int", False, True),
-            _c("pizza_type_id", "int"),
+            _c("batch_id", "bigint", False, True),
+            _c("pizza_type_id", "bigint"),
             _c("batch_date", "date", False),
             _c("quantity_produced", "int", False),
             _c("labor_cost", "decimal(10,2)"),
@@ -79,8 +79,8 @@ PIZZA_TABLES: list[TableSpec] = [
     TableSpec(
         "pizza_sales",
         (
-            _c("sale_id", "int", False, True),
-            _c("pizza_type_id", "int"),
+            _c("sale_id", "bigint", False, True),
+            _c("pizza_type_id", "bigint"),
             _c("sale_date", "date", False),
             _c("quantity_sold", "int", False),
             _c("sale_price", "decimal(10,2)"),

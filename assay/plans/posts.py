@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assay.functions.text import name_key
 from assay.operators.audit import duplicate_keys
 from assay.operators.explore import (
     cross_source_totals,
@@ -21,6 +22,7 @@ from assay.operators.explore import (
     truncate_to_day,
 )
 from assay.operators.rows import surplus_rows
+from assay.operators.running import with_rank
 from assay.session import scratch_path
 from assay.sources import read_table, replace_table, write_bucketed
 
@@ -74,6 +76,11 @@ def recent_top_liked_posts(
     )
 
 
+def top_liked_posts_june_2024(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most-liked posts as of 30 June 2024, so from 31 May on."""
+    return recent_top_liked_posts(spark, data_dir, dt.date(2024, 6, 30))
+
+
 def post_dates_truncated(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The posts with each timestamp reset to midnight, stored as a new table and read back."""
     out = truncate_to_day(_posts(spark, data_dir), "timestamp")
@@ -147,3 +154,53 @@ def user_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list("username")).alias("usernames"),
     )
     return per_user.where(F.col("name_count") > 1)
+
+
+def influencer_engagement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names active on both platforms with their engagement rate and rank on each.
+
+    ``post_engagement_rate`` is likes plus comments per follower over posts that have all three, and
+    ``views_per_subscriber`` views per subscriber over channels that have both.  Each side is summed by name
+    before they meet.  Equal rates share a rank.
+    """
+    engaged = _posts(spark, data_dir).where("like_count > 0 and comments_count > 0 and follower_count > 0")
+    channels = read_table(spark, data_dir, CHANNELS).where("subscriber_count > 0 and total_view_count is not null")
+    post_rate = F.sum(F.col("like_count") + F.col("comments_count")) / F.sum("follower_count")
+    posts = engaged.groupBy("username").agg(post_rate.alias("post_engagement_rate"))
+    views = channels.groupBy("username").agg((F.sum("total_view_count") / F.sum("subscriber_count")).alias("views_per_subscriber"))
+    both = posts.join(views, "username")
+    return with_rank(with_rank(both, "post_engagement_rate", "post_rank"), "views_per_subscriber", "channel_rank")
+
+
+def cross_platform_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post accounts and channels whose names match but for case, outer spaces and accent encoding.
+
+    One row per ``user_id`` and ``channel_username``; ``exact_match`` tells whether the account ever bore exactly
+    that name.  Names are made distinct first, so repeated posts cost nothing.
+    """
+    accounts = _posts(spark, data_dir).where("user_id is not null").select(*USER).distinct()
+    channels = read_table(spark, data_dir, CHANNELS).select(F.col("username").alias("channel_username")).distinct()
+    linked = accounts.withColumn("name", name_key("username")).join(channels.withColumn("name", name_key("channel_username")), "name")
+    same = F.col("username") == F.col("channel_username")
+    return linked.groupBy("user_id", "channel_username").agg(F.bool_or(same).alias("exact_match"))
+
+
+def influencer_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, likes, comments and follower growth of each user by month; a post scraped again counts once.
+
+    A post belongs to the month it was first seen in, with its largest counts.  ``follower_growth`` compares a
+    month's peak with that of the latest earlier month that has one.
+    """
+    scraped = _posts(spark, data_dir).where("user_id is not null and timestamp is not null")
+    posts = scraped.groupBy("user_id", "post_id").agg(
+        F.trunc(F.min("timestamp"), "month").alias("month"), F.max("like_count").alias("likes"),
+        F.max("comments_count").alias("comments"), F.max("follower_count").alias("followers"),
+    )
+    months = posts.groupBy("user_id", "month").agg(
+        F.count("*").alias("posts"), F.coalesce(F.sum("likes"), F.lit(0)).alias("total_likes"),
+        F.coalesce(F.sum("comments"), F.lit(0)).alias("total_comments"), F.max("followers").alias("peak_followers"),
+    )
+    # A user has as many rows here as months.
+    earlier = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last("peak_followers", ignorenulls=True).over(earlier)
+    return months.withColumn("follower_growth", F.col("peak_followers") - before)

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.functions import MAX_DATE, on_day, text_of
+from assay.functions import MAX_DATE, on_day, on_or_after_day, text_of
 from assay.operators.audit import (
     duplicate_keys,
     key_checks,
@@ -21,6 +21,7 @@ from assay.operators.audit import (
     orphan_rows,
     rule_violations,
 )
+from assay.operators.compare import column_differences
 from assay.operators.reconcile import (
     ReportMeta,
     reconcile_counts,
@@ -41,6 +42,7 @@ from assay.operators.staging import (
     source_slice,
 )
 from assay.operators.surrogate import assign_surrogate_keys
+from assay.operators.validity import gaps_and_overlaps
 from assay.plans.quote_model import (
     BUSINESS_KEY,
     ROW_ID_COLUMNS,
@@ -63,6 +65,14 @@ from assay.plans.schedule_items import (
 from assay.session import scratch_path
 from assay.sources import append_rows, read_table, replace_table
 from assay.streaming import current_snapshot, start_snapshot_upsert
+from assay.streaming.versions import (
+    VersionedTable,
+    merge_latest_loads,
+    register_records,
+    registered,
+    stream_by_month,
+    version_changes,
+)
 
 LOADED = "quote_line_schedule_item"
 VERSION = ["pol_no", "pol_ver_dt"]
@@ -99,6 +109,12 @@ def header_version_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def header_validity_gaps_and_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times at which a quote header version has no valid row between others, or more than one."""
+    version = ["Quote_Policy_Number", "policy_version_date", "Source_System_Code"]
+    return gaps_and_overlaps(_t(spark, data_dir, "quote_header"), version, "Record_Effective_Date", "Record_Expiry_Date")
+
+
 # --- loaded schedule items ---------------------------------------------------------------------
 
 def loaded_active_flag_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,10 +291,11 @@ def item_first_load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_first_load_snapshot_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-loaded item row per policy, version date and item number since the cutoff."""
-    return staging_snapshot(
+    snap = staging_snapshot(
         _t(spark, data_dir, "pol_item_ins"), "item_first_load_snapshot", DEFAULT_CUTOFF,
         with_policy=True,
     )
+    return replace_table(snap, scratch_path(spark, "snapshots", "item_first_load_snapshot_by_policy"))
 
 
 def coverage_code_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +344,37 @@ def item_loads_since_watermark(
     )
 
 
+def _streamed(spark: SparkSession, data_dir: str, name: str, purpose: str) -> tuple[str, DataFrame, VersionedTable]:
+    """The source path of a staged table, its rows, and the versioned table that its loads feed."""
+    # A stream's checkpoint belongs to its source folder, so each folder feeds tables of its own.
+    source_id = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    table = VersionedTable(spark, scratch_path(spark, "streams", f"{purpose}-{source_id}"))
+    # A stream reads folders; as a pattern the name fits the table as one file or as a folder.
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]", _t(spark, data_dir, name), table
+
+
+def coverage_amount_snapshot_upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month of loads inserted and replaced in the stored latest coverage amounts."""
+    source, loads, table = _streamed(spark, data_dir, "pol_cov_amts", "coverage_amount_versions")
+    keys, time = SNAPSHOTS["coverage_amount_latest_snapshot"][1], "audit_stage_insert_time"
+    stream_by_month(spark, source, loads, time, table, merge_latest_loads(keys, time, "pol_ver_dt", DEFAULT_CUTOFF))
+    return version_changes(table, loads.schema, time).select(
+        F.col("month").alias("batch_month"), *keys, "change", time, "replaced_insert_time", "cov_amt", "deduct_amt"
+    )
+
+
+def staged_item_key_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An integer key for every staged item record, kept whenever the record is loaded again."""
+    source, loads, table = _streamed(spark, data_dir, "pol_item_ins", "item_keys")
+    time = "audit_stage_insert_time"
+    stream_by_month(spark, source, loads, time, table, register_records(ITEM, time, "item_key"))
+    columns = [*ITEM, "item_key", "first_batch_month"]
+    register = registered(table)
+    if register is None:
+        return loads.limit(0).select(*ITEM, F.lit(0).cast("long").alias("item_key"), F.trunc(time, "month").alias("first_batch_month"))
+    return register.select(*columns)
+
+
 def coverage_amount_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge coverage-amount loads, as a stream, into a stored latest-per-key snapshot."""
     schema = _t(spark, data_dir, "pol_cov_amts").schema
@@ -364,6 +412,39 @@ def expected_business_key_checks(spark: SparkSession, data_dir: str) -> DataFram
     return key_checks(expected, BUSINESS_KEY)
 
 
+def schedule_item_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate and null business keys of the expected and the loaded GIS schedule items.
+
+    One row per ``side``, ``finding`` and key with its ``row_count``; a repeated key with a null part is both.
+    Loaded rows are those from the snapshots' cutoff on, or without a date.
+    """
+    expected = schedule_item_expected_from_snapshots(spark, data_dir)
+    recent = F.col("Record_Effective_Date").isNull() | on_or_after_day("Record_Effective_Date", DEFAULT_CUTOFF)
+    sides = expected.select(F.lit("expected").alias("side"), *BUSINESS_KEY).unionByName(
+        _loaded_gis(spark, data_dir).where(recent).select(F.lit("loaded").alias("side"), *BUSINESS_KEY)
+    )
+    keys = sides.groupBy("side", *BUSINESS_KEY).agg(F.count("*").alias("row_count"))
+    has_null = F.lit(False)
+    for k in BUSINESS_KEY:
+        has_null |= F.col(k).isNull()
+    findings = F.array_compact(F.array(F.when(F.col("row_count") > 1, "duplicate"), F.when(has_null, "null")))
+    return keys.select("side", F.explode(findings).alias("finding"), *BUSINESS_KEY, "row_count")
+
+
+ITEM_COVERAGE = [
+    "Quote_Policy_Number", "Quote_Line_Scheduled_Item_Unique_Key", "Record_Effective_Date", "Quote_Line_Coverage_ID",
+]
+
+
+def schedule_item_column_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item coverage both expected and loaded, the columns on which the two disagree."""
+    expected = schedule_item_expected_from_snapshots(spark, data_dir)
+    found = column_differences(
+        expected, _loaded_gis(spark, data_dir), ITEM_COVERAGE, skip=["Audit_Is_Active_Record", "Audit_Is_Delete_Record"]
+    )
+    return found.withColumnRenamed("actual_values", "loaded_values")
+
+
 def _run_time(spark: SparkSession, run_time: dt.datetime | None) -> dt.datetime:
     if run_time is not None:
         return run_time

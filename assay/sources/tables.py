@@ -8,6 +8,7 @@ in-place update and overwriting a path that is still being read loses the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
@@ -37,15 +38,17 @@ def _guard_not_source(df: DataFrame, path: str) -> None:
             raise ValueError(f"refusing to overwrite {path}: the result is computed from it")
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` at ``path``, replacing what an earlier run left there, and read it back.
 
     This is ``DROP TABLE IF EXISTS`` followed by ``CREATE TABLE AS``.  The result must not be
-    computed from the files it replaces.
+    computed from the files it replaces.  Each value of the ``partition_by`` columns gets a folder.
     """
     _guard_not_source(df, path)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
+    # The schema is given, as a table without rows has no folder to tell the partition columns.
+    schema = df.select(*[c for c in df.columns if c not in partition_by], *partition_by).schema
+    return df.sparkSession.read.schema(schema).parquet(path) if partition_by else df.sparkSession.read.parquet(path)
 
 
 def rewrite_table(df: DataFrame, path: str) -> DataFrame:
