@@ -8,15 +8,14 @@ positions are shuffled, never one row for each word of the text.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -28,12 +27,6 @@ from assay.sources import read_table
 CHUNK_WORDS = 1 << 23
 
 
-@lru_cache(maxsize=2)
-def ranks_encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The encoder of a vocabulary file's bytes, kept as a worker process serves many tasks."""
-    return encoder(ranks)
-
-
 def default_ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -103,7 +96,7 @@ def encoded_words(held: DataFrame, ranks: bytes) -> DataFrame:
     kind, ranks = id_type(ranks), held.sparkSession.sparkContext.broadcast(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last, ids = ranks_encoder(ranks.value).encode_ordinary, None, None
+        encode, last, ids = encoder(ranks.value).encode_ordinary, None, None
         for batch in batches:
             column = []
             for word in batch["word"].to_pylist():
@@ -187,11 +180,10 @@ def decode_texts(encoded: DataFrame, ranks_file: str | None = None) -> DataFrame
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded binary")
 
 
-@lru_cache(maxsize=2)
 def token_bytes(ranks: bytes) -> pa.Array:
     """The bytes of every token, by id."""
-    encoding = ranks_encoder(ranks)
-    return pa.array([encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)], pa.large_binary())
+    tokens = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary())
 
 
 def documents_encoded(spark: SparkSession, data_dir: str) -> DataFrame:

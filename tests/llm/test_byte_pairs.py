@@ -11,14 +11,14 @@ import pytest
 import regex
 
 from assay.llm import byte_pairs
-from assay.llm.packing import SPLIT
+from assay.llm.packing import SPLIT, encoder
 
 SCHEMA = "doc_id long, text string, word string, chunk int, ids string"
 
 
 @pytest.fixture(scope="module")
 def whole():
-    return byte_pairs.ranks_encoder(byte_pairs.read_ranks(byte_pairs.default_ranks_file()))
+    return encoder(byte_pairs.read_ranks(byte_pairs.default_ranks_file()))
 
 
 @pytest.fixture(scope="module")
