@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assay.llm.store import stored
+from assay.llm.store import passing_tables, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,6 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph shrinks to links between the nodes pointed at.  Chains shrink fourfold or more a round, and
     a node with very many neighbours is only ever summarised by map-side minimums.
     """
+    with passing_tables(links.sparkSession):
+        return stored(_components(links), "components", keep=True)
+
+
+def _components(links: DataFrame) -> DataFrame:
     links, members = stored(links.select("a", "b").where("a <> b").distinct(), "links"), None
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

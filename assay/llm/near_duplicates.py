@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from assay.llm.components import connected_components
-from assay.llm.store import stored
+from assay.llm.store import passing_tables, stored
 from assay.llm.thinning import thinned
 from assay.llm.words import run_hashes, word_hashes
 from assay.sources import read_table
@@ -289,9 +289,9 @@ def grouped_documents(docs: DataFrame, words_per_shingle: int, threshold: float)
     hub_pairs = stored(
         likely_pairs(near_hub.select(*ordered("class", "hub")).distinct(), classes, threshold), "hub-pairs"
     )
-    hub_links = stored(
-        similar_pairs(hub_pairs, class_texts(docs, classes, hub_pairs), words_per_shingle, threshold), "hub-links"
-    )
+    with passing_tables(docs.sparkSession):  # the texts are not needed again
+        texts = class_texts(docs, classes, hub_pairs)
+        hub_links = stored(similar_pairs(hub_pairs, texts, words_per_shingle, threshold), "hub-links", keep=True)
     grouped = connected_components(hub_links)
 
     # What the hubs left apart: classes outside the component of their list's hub.
@@ -346,13 +346,14 @@ def one_of_each_group(docs: DataFrame, words_per_shingle: int = 5, threshold: fl
     null or have no word are in no group and all stay.
     """
     row = ["doc_id", "text_key"]
-    members = stored(grouped_documents(docs, words_per_shingle, threshold).where("n_shingles > 0"), "group-rows")
-    rows = members.groupBy("component", *row).agg(F.count("*").alias("times"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *row)).alias("first")
-    firsts = stored(rows.groupBy("component").agg(first), "group-firsts")
-    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    verdicts = rows.join(firsts, "component").withColumn("is_first", is_first).where("not is_first or times > 1")
-    verdicts = stored(verdicts.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "is_first"), "copies")
+    with passing_tables(docs.sparkSession):  # only the verdicts are needed later
+        members = stored(grouped_documents(docs, words_per_shingle, threshold).where("n_shingles > 0"), "group-rows")
+        rows = members.groupBy("component", *row).agg(F.count("*").alias("times"))
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *row)).alias("first")
+        firsts = stored(rows.groupBy("component").agg(first), "group-firsts")
+        is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+        verdicts = rows.join(firsts, "component").withColumn("is_first", is_first).where("not is_first or times > 1")
+        verdicts = stored(verdicts.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "is_first"), "copies", keep=True)
 
     own = [F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_key")]
     whole = docs.select(F.struct("*").alias("document"), *own)
