@@ -2,9 +2,9 @@
 
     python -m assay JOB DATA_DIR [--out PATH] [--rows N]
 
-JOB is a job function of :mod:`assay.plans.posts` or :mod:`assay.plans.quote_jobs` (for example
-``cross_platform_totals`` or ``schedule_item_validation_run``); DATA_DIR holds the input tables as
-``<name>.parquet``.  The result is written as Parquet to PATH, or its first N rows are shown.
+JOB is a job function of :mod:`assay.plans.pizza_jobs`, :mod:`assay.plans.posts` or
+:mod:`assay.plans.quote_jobs` (for example ``cross_platform_totals`` or ``schedule_item_validation_run``);
+DATA_DIR holds the input tables as ``<name>.parquet``.  The result is written as Parquet to PATH, or its first N rows are shown.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from assay.plans import posts, quote_jobs
+from assay.plans import pizza_jobs, posts, quote_jobs
 from assay.session import local_session
 
 
 def jobs() -> dict[str, object]:
     found = {}
-    for module in (posts, quote_jobs):
+    for module in (pizza_jobs, posts, quote_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
