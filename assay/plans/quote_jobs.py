@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.functions import MAX_DATE, on_day, on_or_after_day, text_of
@@ -115,6 +115,40 @@ def header_validity_gaps_and_overlaps(spark: SparkSession, data_dir: str) -> Dat
     return gaps_and_overlaps(_t(spark, data_dir, "quote_header"), version, "Record_Effective_Date", "Record_Expiry_Date")
 
 
+def policy_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item coverages that each policy version added, removed or gave another limit.
+
+    A version is compared with the one just before it, also if either has no schedule.  Every entry is counted
+    once for its own version and once, as what was there before, for the next; where the two meet, nothing or
+    only the limit changed.  A coverage's limit is the largest among its rows.
+    """
+    policy, entry = ["Source_System_Code", "Quote_Policy_Number"], ["Quote_Line_Scheduled_Item_Unique_Key", "Quote_Line_Coverage_ID"]
+    scheduled = _t(spark, data_dir, LOADED).where("Quote_Policy_Number is not null and Record_Effective_Date is not null")
+    scheduled = scheduled.withColumnRenamed("Record_Effective_Date", "version")
+    headers = _t(spark, data_dir, "quote_header").withColumnRenamed("policy_version_date", "version")
+    versions = headers.select(*policy, "version").unionByName(scheduled.select(*policy, "version")).distinct()
+    in_order = Window.partitionBy(*policy).orderBy("version")  # a policy has few versions
+    versions = versions.withColumns({"before": F.lag("version").over(in_order), "after": F.lead("version").over(in_order)})
+    entries = scheduled.groupBy(*policy, "version", *entry).agg(F.max("Limit_Amount").alias("limit"))
+
+    def seen_from(version: str, previous: str, new: bool) -> Column:
+        nothing = F.lit(None).cast("decimal(15,2)")
+        return F.struct(
+            F.col(version).alias("version_date"), F.col(previous).alias("previous_version_date"), F.lit(new).alias("new"),
+            (nothing if new else F.col("limit")).alias("old_limit"), (F.col("limit") if new else nothing).alias("new_limit"),
+        )
+
+    both = F.explode(F.array(seen_from("version", "before", True), seen_from("after", "version", False))).alias("_s")
+    seen = entries.join(versions, [*policy, "version"]).select(*policy, *entry, both).select(*policy, *entry, "_s.*")
+    compared = seen.where("version_date is not null and previous_version_date is not null").groupBy(
+        *policy, "version_date", "previous_version_date", *entry
+    ).agg(F.bool_and("new").alias("added"), F.bool_and(~F.col("new")).alias("removed"), F.max("old_limit").alias("old_limit"), F.max("new_limit").alias("new_limit"))
+    change = F.when(F.col("added"), "added").when(F.col("removed"), "removed").when(~F.col("old_limit").eqNullSafe(F.col("new_limit")), "limit")
+    return compared.select(
+        *policy, "version_date", "previous_version_date", *entry, change.alias("change"), "old_limit", "new_limit"
+    ).where("change is not null")
+
+
 # --- loaded schedule items ---------------------------------------------------------------------
 
 def loaded_active_flag_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

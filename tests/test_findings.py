@@ -154,3 +154,26 @@ def test_monthly_growth_equals_a_loop(spark, data_dir):
             last[user] = peak
     got = spark_rows(posts.influencer_monthly_growth(spark, data_dir))
     assert len(got) == len(want) and set(got) == want
+
+
+def test_schedule_changes_equal_a_loop(spark, data_dir):
+    limits, versions = defaultdict(dict), defaultdict(set)
+    for h in read_table(spark, data_dir, "quote_header").collect():
+        versions[h.Source_System_Code, h.Quote_Policy_Number].add(h.policy_version_date)
+    for r in read_table(spark, data_dir, quote_jobs.LOADED).collect():
+        if r.Quote_Policy_Number is not None and r.Record_Effective_Date is not None:
+            policy, entry = (r.Source_System_Code, r.Quote_Policy_Number), (r.Quote_Line_Scheduled_Item_Unique_Key, r.Quote_Line_Coverage_ID)
+            versions[policy].add(r.Record_Effective_Date)
+            held = limits[policy, r.Record_Effective_Date]
+            held[entry] = max((x for x in (held.get(entry), r.Limit_Amount) if x is not None), default=None)
+    want = set()
+    for policy, dates in versions.items():
+        dates = sorted(dates)
+        for before, now in zip(dates, dates[1:]):
+            old, new = limits.get((policy, before), {}), limits.get((policy, now), {})
+            for entry in old.keys() | new.keys():
+                change = "added" if entry not in old else "removed" if entry not in new else "limit" if old[entry] != new[entry] else None
+                if change:
+                    want.add((*policy, now, before, *entry, change, old.get(entry), new.get(entry)))
+    got = spark_rows(quote_jobs.policy_schedule_changes(spark, data_dir))
+    assert want and len(got) == len(want) and set(got) == want
