@@ -9,6 +9,8 @@ from contextlib import redirect_stdout
 import pytest
 
 from assay.plans import posts, quote_jobs
+from assay.plans.schedule_items import staging_snapshot
+from assay.sources import read_table
 
 JOBS = [
     posts.top_followed_users, posts.repeated_user_keys, posts.duplicate_post_keys,
@@ -54,8 +56,14 @@ def test_no_python_and_no_pair_join(spark, sf_dir, job):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def items_by_policy(spark, sf_dir):
+    """What the job stores; its own result only reads the stored table."""
+    items = read_table(spark, sf_dir, "pol_item_ins")
+    return staging_snapshot(items, "item_first_load_snapshot", with_policy=True)
+
+
 def test_cutoff_reaches_the_scan(spark, sf_dir):
-    plan = plan_of(quote_jobs.item_first_load_snapshot_by_policy(spark, sf_dir))
+    plan = plan_of(items_by_policy(spark, sf_dir))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(pol_ver_dt,2024-03-15", plan)
 
 
@@ -66,7 +74,7 @@ def test_prefix_reaches_the_scan_and_columns_are_pruned(spark, sf_dir):
 
 
 def test_rank_limit_runs_before_the_shuffle(spark, sf_dir):
-    plan = plan_of(quote_jobs.item_first_load_snapshot_by_policy(spark, sf_dir))
+    plan = plan_of(items_by_policy(spark, sf_dir))
     assert plan.count("WindowGroupLimit") >= 2
 
 
