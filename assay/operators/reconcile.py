@@ -20,9 +20,10 @@ then regrouped by the business key, then summed globally.  Grouping treats nulls
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assay.functions import ts_literal
@@ -87,11 +88,13 @@ def reconcile(
     actual: DataFrame,
     keys: list[str],
     cols: list[str] | None = None,
+    by: Sequence[Column] = (),
 ) -> DataFrame:
     """One row of counts and verdicts for the three steps (see the module docstring).
 
     ``keys`` and ``cols`` name expected-side columns; actual's columns pair with them by position.
-    ``keys`` must be among ``cols``.
+    ``keys`` must be among ``cols``.  With ``by``, named expressions over ``keys``, there is one row
+    for each of their values, null included.
     """
     cols = cols or list(expected.columns)
     if not set(keys) <= set(cols):
@@ -102,7 +105,7 @@ def reconcile(
         F.sum("_na").alias("_na"),
         F.sum(F.when((F.col("_ne") > 0) & (F.col("_na") > 0), 1).otherwise(0)).alias("_rows"),
     )
-    totals = per_key.agg(
+    totals = per_key.groupBy(*by).agg(
         F.coalesce(F.sum("_ne"), F.lit(0)).cast("long").alias("QA_COUNT"),
         F.coalesce(F.sum("_na"), F.lit(0)).cast("long").alias("DEV_COUNT"),
         F.count(F.when((F.col("_ne") > 0) & (F.col("_na") > 0), 1)).cast("long").alias(
@@ -113,6 +116,7 @@ def reconcile(
     qa, dev = F.col("QA_COUNT"), F.col("DEV_COUNT")
     bk, rows_matched = F.col("BK_MATCHED_COUNT"), F.col("MATCHED_RECORDS")
     return totals.select(
+        *totals.columns[: len(by)],
         qa,
         dev,
         F.when(qa == dev, "PASS").otherwise("FAIL").alias("STEP_1_COUNT_VALIDATION"),

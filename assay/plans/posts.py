@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.functions.text import name_key
 from assay.operators.audit import duplicate_keys
+from assay.operators.connected import connected_groups
 from assay.operators.explore import (
     cross_source_totals,
     distinct_values,
@@ -185,6 +186,41 @@ def cross_platform_identity_links(spark: SparkSession, data_dir: str) -> DataFra
     return linked.groupBy("user_id", "channel_username").agg(F.bool_or(same).alias("exact_match"))
 
 
+def creator_total_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole audience of each creator: followers of all their accounts, subscribers of all their channels.
+
+    Accounts that match a channel by one name (see :func:`cross_platform_identity_links`) are one creator, also
+    through others.  Every account of a name is linked to the smallest one, so a name borne by many accounts costs
+    one link for each and never a pair of each two.  An account counts with its peak of followers, and a channel
+    row that repeats counts once.
+    """
+    posts = _posts(spark, data_dir).where("user_id is not null")
+    channels = read_table(spark, data_dir, CHANNELS).select("username", "subscriber_count").distinct()
+    by_name = channels.withColumn("name", name_key("username")).where("name is not null").groupBy("name").agg(
+        F.count_distinct("username").alias("channels"), F.sum("subscriber_count").alias("subscribers")
+    )
+    names = posts.select(*USER).distinct().select("user_id", name_key("username").alias("name")).distinct()
+    shared = names.join(by_name, "name", "left_semi")
+    first = shared.groupBy("name").agg(F.min("user_id").alias("first_id"))
+    groups = connected_groups(shared.join(first, "name").select("user_id", "first_id"))
+
+    accounts = posts.groupBy("user_id").agg(F.max("follower_count").alias("followers"))
+    creators = accounts.join(groups.toDF("user_id", "group_id"), "user_id", "left").groupBy(
+        F.coalesce("group_id", "user_id").alias("creator_id")
+    ).agg(F.count("*").alias("account_count"), F.sum("followers").alias("followers"))
+    owned = by_name.join(first, "name").join(groups.toDF("first_id", "group_id"), "first_id", "left").groupBy(
+        F.coalesce("group_id", "first_id").alias("creator_id")
+    ).agg(F.sum("channels").alias("channels"), F.sum("subscribers").alias("subscribers"))
+
+    def or_zero(name: str) -> Column:
+        return F.coalesce(name, F.lit(0).cast("long"))
+
+    return creators.join(owned, "creator_id", "left").select(
+        "creator_id", "account_count", or_zero("channels").alias("channel_count"),
+        or_zero("followers").alias("followers"), or_zero("subscribers").alias("subscribers"),
+    )
+
+
 def influencer_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, likes, comments and follower growth of each user by month; a post scraped again counts once.
 

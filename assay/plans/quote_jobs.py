@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ from assay.operators.staging import (
 )
 from assay.operators.surrogate import assign_surrogate_keys
 from assay.operators.validity import gaps_and_overlaps
+from assay.plans.monthly_reconciliation import reconcile_since
 from assay.plans.quote_model import (
     BUSINESS_KEY,
     ROW_ID_COLUMNS,
@@ -61,6 +63,7 @@ from assay.plans.schedule_items import (
     run_validation,
     snapshot_sources,
     staging_snapshot,
+    store_snapshots_by_version,
 )
 from assay.session import scratch_path
 from assay.sources import append_rows, read_table, replace_table
@@ -353,6 +356,23 @@ def staging_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def staging_snapshots_by_version(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """Store the five snapshots bucketed alike by policy version, and count each version's rows in every one.
+
+    Choose ``buckets`` for the tables' size; it changes no row.
+    """
+    stored = store_snapshots_by_version(spark, QuoteSources.read(spark, data_dir), buckets)
+    columns = {
+        "item_rows": "item_first_load_snapshot", "location_rows": "planloc_first_load_snapshot",
+        "coverage_rows": "coverage_code_latest_snapshot", "amount_rows": "coverage_amount_latest_snapshot",
+        "recreational_rows": "recreational_latest_snapshot",
+    }
+    held = [stored[name].select(*VERSION, F.lit(column).alias("held_in")) for column, name in columns.items()]
+    return reduce(DataFrame.unionByName, held).groupBy(*VERSION).agg(
+        *[F.count_if(F.col("held_in") == column).alias(column) for column in columns]
+    )
+
+
 def policy_version_transaction_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per policy version since the cutoff, kept when its transaction type is 22 to 24."""
     versions = since_cutoff(_t(spark, data_dir, "pol_ver"), "pol_ver_dt", DEFAULT_CUTOFF)
@@ -479,6 +499,15 @@ def schedule_item_column_differences(spark: SparkSession, data_dir: str) -> Data
     return found.withColumnRenamed("actual_values", "loaded_values")
 
 
+def schedule_item_reconciliation_since_last_load(
+    spark: SparkSession, data_dir: str, job: str = "sp_load_quote_line", zone: str = "INTG"
+) -> DataFrame:
+    """Expected against loaded GIS schedule items by month; only months with loads after the watermark are counted."""
+    watermark = read_job_watermark(spark, data_dir, job, zone).first()[0]
+    store = scratch_path(spark, "reconciliation_by_month", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])
+    return reconcile_since(spark, QuoteSources.read(spark, data_dir), _t(spark, data_dir, LOADED), watermark, store)
+
+
 def _run_time(spark: SparkSession, run_time: dt.datetime | None) -> dt.datetime:
     if run_time is not None:
         return run_time

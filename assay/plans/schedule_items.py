@@ -43,7 +43,7 @@ from assay.plans.quote_model import (
     MATCH_KEY,
     apply_mapping,
 )
-from assay.sources import append_rows, read_table, replace_table
+from assay.sources import append_rows, read_table, replace_table, write_bucketed
 from assay.session import scratch_path
 
 # Version dates before this day are out of scope for the schedule-item check.
@@ -237,6 +237,28 @@ def refresh_snapshots(
     return stored, spark.createDataFrame(counts, "snapshot string, row_count bigint")
 
 
+def store_snapshots_by_version(
+    spark: SparkSession, src: QuoteSources, buckets: int, cutoff=DEFAULT_CUTOFF, with_policy: bool = False,
+    files_per_bucket: int = 1,
+) -> dict[str, DataFrame]:
+    """Store the five staging snapshots as catalog tables bucketed alike by policy version.
+
+    Joins and aggregations of these tables on the version's two columns read matching buckets together and
+    shuffle nothing; for joins on more columns, an item's for example, that also takes
+    ``spark.sql.requireAllClusterKeysForCoPartition=false``.  Tables are named ``<staging table>_by_version`` and
+    replace an earlier run's.  Where one version holds very many rows, ``files_per_bucket`` has several tasks write
+    its bucket.
+    """
+    stored = {}
+    for name, (table, _, _) in SNAPSHOTS.items():
+        rows = staging_snapshot(getattr(src, table), name, cutoff, with_policy)
+        target = f"{table}_by_version"
+        stored[name] = write_bucketed(
+            rows, target, ["pol_no", "pol_ver_dt"], buckets, scratch_path(spark, "tables", target), files_per_bucket
+        )
+    return stored
+
+
 def run_validation(
     spark: SparkSession,
     src: QuoteSources,
