@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from assay.llm.components import connected_components
 from assay.llm.store import passing_tables, stored
-from assay.llm.thinning import thinned
+from assay.llm.thinning import surely_absent, thinned
 from assay.llm.words import run_hashes, word_hashes
 from assay.sources import read_table
 
@@ -360,5 +360,7 @@ def one_of_each_group(docs: DataFrame, words_per_shingle: int = 5, threshold: fl
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("key"))
     repeated = verdicts.where("is_first")
     one_each = thinned(whole, ["own_id", "own_key"], repeated, ["id", "key"]).join(repeated, same, "left_semi")
-    alone = whole.join(verdicts, same, "left_anti")
+    # Only texts that may have a verdict are shuffled to look for it.
+    keys = ["own_id", "own_key"], verdicts, ["id", "key"]
+    alone = surely_absent(whole, *keys).unionByName(thinned(whole, *keys).join(verdicts, same, "left_anti"))
     return alone.unionByName(one_each.dropDuplicates(["own_id", "own_key"])).select("document.*")

@@ -1,7 +1,9 @@
 """Thinning keeps every row that a join can match, and few others."""
 
+from pyspark.sql import functions as F
+
 from assay.llm.samples import sampled_ids
-from assay.llm.thinning import thinned
+from assay.llm.thinning import surely_absent, thinned
 
 
 def test_thinned_keeps_all_matches(spark):
@@ -20,3 +22,12 @@ def test_sample_is_bounded_and_repeatable(spark):
     assert picked == {r.doc_id for r in sampled_ids(ids.repartition(7), 500).collect()}
     assert sampled_ids(ids, 9000).count() == 5000
     assert sampled_ids(ids.limit(0), 10).count() == 0
+
+
+def test_the_two_parts_make_the_whole(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) as k", "id as v")
+    wanted = spark.range(0, 20_000, 9).selectExpr("nullif(id, 9) as w")
+    near, far = thinned(rows, ["k"], wanted, ["w"]), surely_absent(rows, ["k"], wanted, ["w"])
+    assert near.count() + far.count() == rows.count()
+    assert far.join(wanted, F.col("k").eqNullSafe(F.col("w")), "left_semi").count() == 0
+    assert near.count() < 2_400
