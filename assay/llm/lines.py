@@ -34,11 +34,15 @@ def row_key() -> Column:
 
 def repeated_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
     """Positions of the lines to drop, gathered per :func:`row_key` as ``dropped``."""
-    keyed = docs.select(
+    # Whole texts are hashed in a step of their own: beside posexplode they would be for every line.
+    split = docs.select(
         row_key().alias("row_key"),
         F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("document"),
-        F.posexplode(line_keys(F.col("text"))).alias("position", "line"),
-    ).where(F.char_length("line") >= min_length)
+        line_keys(F.col("text")).alias("lines"),
+    )
+    keyed = split.select("row_key", "document", F.posexplode("lines").alias("position", "line")).where(
+        F.char_length("line") >= min_length
+    )
     lines = keyed.select("row_key", "document", "position", digest(F.col("line")).alias("line_key"))
     frequent = stored(
         lines.groupBy("line_key").agg(F.count_distinct("document").alias("documents"))
@@ -61,8 +65,10 @@ def without_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length:
     joined = whole.join(dropped, "row_key", "left")
     lines = F.split(F.coalesce(F.col("document.text"), F.lit("")), "\n")
     gone = F.coalesce(F.col("dropped"), F.array().cast("array<int>"))
-    # Dropped positions are few as a rule; a map would cost more to build than the scan it saves.
-    kept = F.filter(lines, lambda line, position: ~F.array_contains(gone, position))
+    # Positions are subtracted by hash, so a text of very many repeated lines takes no longer for each line.
+    # The one-element array holds the split text, which would else be split again for every position.
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    kept = F.get(F.transform(F.array(lines), lambda held: F.transform(left, lambda position: F.get(held, position))), F.lit(0))
     return joined.select(
         "document",
         F.size(lines).cast("long").alias("n_lines"),

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import time
 from tokenizers import Tokenizer
 
 from assay.llm import language, lines, mixing, near_duplicates, packing, passages, quality, toxicity
@@ -239,3 +240,13 @@ def test_quality_figures_by_hand(spark):
     assert tuple(got[1])[1:6] == (11, 11, 0, 0, 10) and got[1].base_failed
     assert tuple(got[2])[1:6] == (4, 6, 2, 1, 0) and not got[2].kept
     assert tuple(got[3])[1:6] == (0, 0, 0, 0, 0) and got[4].kept
+
+
+def test_text_of_very_many_shared_lines_is_cut_quickly(spark):
+    shared = "\n".join(f"line {i}" for i in range(60_000))
+    rows = [(i, shared if i < 10 else "alone") for i in range(11)] + [(11, shared + "\nits own\n\nend")]
+    started = time.monotonic()
+    got = {r.doc_id: r for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("document.doc_id", "n_dropped", "kept_text").collect()}
+    assert got[0].kept_text == "" and got[0].n_dropped == 60_000
+    assert got[10].kept_text == "alone" and got[11].kept_text == "its own\n\nend"
+    assert time.monotonic() - started < 60  # a scan of the dropped positions for every line takes minutes
