@@ -199,23 +199,19 @@ def pack_documents(
     # One sortable number per run; ranks stay below 2**50.
     starts = (runs[:, 0] << 50) + runs[:, 1]
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch[c].to_numpy() for c in ("length", "rank"))
-            run = runs[np.searchsorted(starts, (length << 50) + rank, "right") - 1]
-            within = rank - run[:, 1]
-            sequence, offset = run[:, 3] + within // run[:, 2], run[:, 4] + within % run[:, 2] * length
-            kept = [batch[c] for c in kept_names]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(sequence), pa.array(offset)], [*kept_names, "sequence_id", "offset"]
-            )
-
-    kept_names = ["doc_id", "piece", "start", "length", "ids_crc32", *["tokens"] * with_tokens]
-    ranked = pieces.join(first_rank.drop("n"), ["part", "length"]).select(
-        *kept_names, (F.col("first_rank") + F.col("ordinal")).alias("rank")
-    )
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", tokens array<int>" * with_tokens
-    return ranked.mapInArrow(places, schema + ", sequence_id long, offset long")
+    # Only lengths and ranks go to Python workers; the tokens stay where they are.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        run = runs[np.searchsorted(starts, (length << 50) + rank, "right") - 1]
+        within = rank - run[:, 1]
+        sequence, offset = run[:, 3] + within // run[:, 2], run[:, 4] + within % run[:, 2] * length
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
+
+    kept = ["doc_id", "piece", "start", "length", "ids_crc32", *["tokens"] * with_tokens]
+    ranked = pieces.join(first_rank.drop("n"), ["part", "length"])
+    placed = ranked.select(*kept, place("length", F.col("first_rank") + F.col("ordinal")).alias("place"))
+    return placed.select(*kept, "place.sequence_id", "place.offset")
 
 
 def documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:

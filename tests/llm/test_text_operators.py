@@ -160,6 +160,11 @@ def test_shared_passage_of_short_lines_is_found_whole(spark, line):
     assert {(r.doc_id, r.start, r.n_words, r.first_doc_id) for r in found} == {(i, 30 + i, 60, 0) for i in range(3)}
 
 
+def test_tokens_stay_out_of_python_while_they_are_placed(docs):
+    plan = packing.pack_documents(docs, with_tokens=True)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "ArrowEvalPython [place(length" in plan
+
+
 def test_packing_keeps_every_token(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
