@@ -2,8 +2,8 @@
 
 Texts are split into words, held in chunks: a chunk lists its distinct words once and its texts as numbers of
 these words, by position.  The words of all chunks are made distinct across the corpus and encoded; their ids
-are joined back to each chunk, where they take their words' positions.  Only word lists and compressed
-positions are shuffled, never one row for each word of the text.
+are sent back to each chunk, where they take their words' positions.  Only words and compressed positions are
+shuffled, never one row for each word of the text, and a task holds one chunk's distinct words and a few texts.
 """
 
 from __future__ import annotations
@@ -15,16 +15,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64
 
 from assay.llm.packing import SPLIT, encoder
 from assay.sources import read_table
 
 #: Words of a chunk, but for its last text, which is never cut.
 CHUNK_WORDS = 1 << 23
+#: Words that are sent or put together at once, but for the last text.
+WORDS_TOGETHER = 1 << 17
+#: A few texts of a chunk.  They travel serialised: a nested column costs time in every row, most of which are words.
+TEXTS = pa.schema([("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("positions", pa.binary())])
 
 
 def default_ranks_file() -> str:
@@ -36,27 +41,40 @@ def read_ranks(ranks_file: str) -> bytes:
         return f.read()
 
 
-def word_chunks(docs: DataFrame) -> DataFrame:
-    """``chunk``, its distinct ``words``, and its texts: ``doc_ids``, ``lengths`` in words and ``positions``.
+def word_chunks(docs: DataFrame, texts: bool) -> DataFrame:
+    """The distinct words of each chunk (``chunk``, ``number``, ``word``), or its ``texts``, a few a row.
 
+    ``texts`` is a serialised row of ``TEXTS``: ``lengths`` in words and compressed ``positions``, which are numbers of words.
     ``chunk`` is a digest of what the chunk holds, so it is the same whenever the rows are read again.
     """
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(SPLIT).findall
 
-        def chunk() -> pa.RecordBatch:
-            lengths = [len(n) for n in numbers]
+        def chunk() -> Iterator[pa.RecordBatch]:
+            lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
             held, words = np.concatenate(numbers), np.array(list(number), object)
             # Frequent words first: most numbers are then small, and compress well byte by byte.
             order = np.bincount(held, minlength=len(words)).argsort(kind="stable")[::-1]
             place = np.empty(len(words), "<u4")
             place[order] = np.arange(len(words))
-            planes = place[held].view(np.uint8).reshape(-1, 4).T.tobytes()
-            digest = xxh3_64_intdigest(repr((doc_ids, lengths)).encode() + planes) >> 1
-            packed = pa.compress(planes, codec="zstd", asbytes=True)
-            columns = [[digest], [words[order]], [doc_ids], [lengths], [packed]]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            held = place[held]
+            digest = xxh3_64(repr((doc_ids, lengths.tolist())).encode())
+            digest.update(held)
+            digest = digest.intdigest() >> 2
+            if not texts:
+                for a in range(0, len(words), WORDS_TOGETHER):
+                    some = pa.array(words[order[a : a + WORDS_TOGETHER]], pa.string())
+                    columns = [np.full(len(some), digest), np.arange(a, a + len(some), dtype=np.int32), some]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "number", "word"])
+                return
+            ends = np.concatenate([[0], lengths.cumsum()])
+            cuts = np.flatnonzero(np.diff((lengths + 1).cumsum() // WORDS_TOGETHER)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(lengths)], strict=True):
+                planes = held[ends[a] : ends[b]].view(np.uint8).reshape(-1, 4).T.tobytes()
+                packed = pa.compress(planes, codec="zstd", asbytes=True)
+                row = pa.record_batch([[doc_ids[a:b]], [lengths[a:b]], [packed]], TEXTS).serialize().to_pybytes()
+                yield pa.record_batch([[digest], [row]], ["chunk", "texts"])
 
         def fresh() -> tuple[defaultdict, list, list]:
             number = defaultdict()
@@ -71,14 +89,12 @@ def word_chunks(docs: DataFrame) -> DataFrame:
                 numbers.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
                 size += len(words) + 1
                 if size >= CHUNK_WORDS:
-                    yield chunk()
+                    yield from chunk()
                     (number, doc_ids, numbers), size = fresh(), 0
         if doc_ids:
-            yield chunk()
+            yield from chunk()
 
-    names = ["chunk", "words", "doc_ids", "lengths", "positions"]
-    kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-    schema = "chunk long, words array<string>, doc_ids array<long>, lengths array<long>, positions binary"
+    schema = "chunk long, " + ("texts binary" if texts else "number int, word string")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(chunked, schema)
 
 
@@ -88,7 +104,7 @@ def id_type(ranks: bytes) -> np.dtype:
 
 
 def encoded_words(held: DataFrame, ranks: bytes) -> DataFrame:
-    """``of_chunk``, ``number`` and packed ``ids`` for every ``word`` of ``held``.
+    """``chunk``, ``number`` and packed ``ids`` for every ``word`` of ``held``.
 
     Equal words meet in one task, side by side, and are encoded once.  No word is in a chunk twice, so none
     has more than a small share of the rows.
@@ -103,11 +119,11 @@ def encoded_words(held: DataFrame, ranks: bytes) -> DataFrame:
                 if word != last:
                     last, ids = word, np.array(encode(word), kind).tobytes()
                 column.append(ids)
-            columns = [batch["of_chunk"], batch["number"], pa.array(column, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["of_chunk", "number", "ids"])
+            columns = [batch["chunk"], batch["number"], pa.array(column, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "number", "ids"])
 
     together = held.repartition("word").sortWithinPartitions("word")
-    return together.mapInArrow(encoded, "of_chunk long, number int, ids binary")
+    return together.mapInArrow(encoded, "chunk long, number int, ids binary")
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -116,6 +132,16 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def ids_by_number(numbers: list[np.ndarray], ids: list[pa.Array], kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each word of a chunk has, by the word's number, and the ids of all, one word after the other."""
+    if not ids:
+        return np.empty(0, np.int64), np.empty(0, kind)
+    # Equal chunks have one digest and each bring the same words.
+    ids = pa.concat_arrays(ids).take(pa.array(np.unique(np.concatenate(numbers), return_index=True)[1]))
+    tokens_of = pc.binary_length(ids).to_numpy().astype(np.int64) // kind.itemsize
+    return tokens_of, np.frombuffer(ids.buffers()[2], kind, tokens_of.sum())
+
+
 def encode_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row of ``docs``, by the ranks in a vocabulary file.
 
@@ -123,37 +149,43 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     encoded each on their own; an empty table gives no rows.  ``docs`` is read twice, which costs less than
     storing the positions of all words, so it must give the same rows in the same order both times.
     """
-    chunks = word_chunks(docs)
-    held = chunks.select(F.col("chunk").alias("of_chunk"), F.posexplode("words").alias("number", "word"))
     ranks = read_ranks(ranks_file or default_ranks_file())
-    joined_back, kind = encoded_words(held, ranks), id_type(ranks)
-
-    def placed(chunks: pa.Table, words: pa.Table) -> pa.Table:
-        # Equal chunks have one digest and each bring the same words.
-        words = words.take(pa.array(np.unique(words["number"].to_numpy(), return_index=True)[1]))
-        ids = words["ids"].to_pylist()
-        tokens_of = np.fromiter(map(len, ids), np.int64, len(ids)) // kind.itemsize
-        first, values = tokens_of.cumsum() - tokens_of, np.frombuffer(b"".join(ids), kind)
-        tables = []
-        for doc_ids, lengths, packed in zip(*(chunks[c].to_pylist() for c in ("doc_ids", "lengths", "positions")), strict=True):
-            planes = pa.decompress(packed, 4 * sum(lengths), codec="zstd", asbytes=True)
-            positions = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            if len(positions) and positions.max() >= len(tokens_of):
-                raise ValueError("the documents changed between two reads; store them first")
-            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-            for start in range(0, len(doc_ids), 256):  # a few texts at a time
-                last = min(start + 256, len(doc_ids))
-                here = positions[ends[start] : ends[last]]
-                tokens = tokens_of[here]
-                offsets = np.concatenate([[0], tokens.cumsum()])[ends[start : last + 1] - ends[start]]
-                laid_out = values[runs(first[here], tokens)].astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(laid_out))
-                tables.append(pa.table({"doc_id": pa.array(doc_ids[start:last], pa.int64()), "ids": lists}))
-        return pa.concat_tables(tables) if tables else placed_schema.empty_table()
-
-    placed_schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
-    texts = chunks.select("chunk", "doc_ids", "lengths", "positions")
-    return texts.groupBy("chunk").cogroup(joined_back.groupBy("of_chunk")).applyInArrow(placed, "doc_id long, ids array<int>")
+    words, kind = encoded_words(word_chunks(docs, texts=False), ranks), id_type(ranks)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, numbers, ids = None, [], []
+        for batch in batches:
+            turns = batch["turn"].to_numpy()
+            cuts = (np.flatnonzero(np.diff(turns)) + 1).tolist()
+            for a, b in zip([0, *cuts], [*cuts, len(turns)], strict=True):
+                if turns[a] >> 1 != chunk:
+                    chunk, numbers, ids, ready = turns[a] >> 1, [], [], False
+                if not turns[a] & 1:
+                    numbers.append(batch["number"][a:b].to_numpy())
+                    ids.append(batch["packed"][a:b])
+                    continue
+                if not ready:
+                    tokens_of, values = ids_by_number(numbers, ids, kind)
+                    first, ready = tokens_of.cumsum() - tokens_of, True
+                    numbers, ids = [], []
+                for texts in batch["packed"][a:b]:
+                    (row,) = pa.ipc.read_record_batch(texts.as_buffer(), TEXTS).to_pylist()
+                    doc_ids, lengths, packed = row.values()
+                    planes = pa.decompress(packed, 4 * sum(lengths), codec="zstd", asbytes=True)
+                    here = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+                    if len(here) and here.max() >= len(tokens_of):
+                        raise ValueError("the documents changed between two reads; store them first")
+                    tokens = tokens_of[here]
+                    offsets = np.concatenate([[0], tokens.cumsum()])[np.cumsum([0, *lengths])]
+                    laid_out = values[runs(first[here], tokens)].astype(np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(laid_out))
+                    yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), lists], ["doc_id", "ids"])
+
+    # By turn, all words of a chunk come before its texts.
+    words = words.select((F.col("chunk") * 2).alias("turn"), "number", F.col("ids").alias("packed"))
+    texts = word_chunks(docs, texts=True).select(F.col("chunk") * 2 + 1, F.lit(0), "texts")
+    together = words.union(texts).repartition(F.shiftright("turn", 1)).sortWithinPartitions("turn")
+    return together.mapInArrow(placed, "doc_id long, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, ranks_file: str | None = None) -> DataFrame:

@@ -50,6 +50,21 @@ def test_query_gives_digests(spark, whole, rows, tmp_path):
     assert Counter(map(tuple, byte_pairs.documents_encoded(spark, str(tmp_path)).collect())) == want
 
 
+def test_long_chunks_travel_in_parts(spark, whole, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "WORDS_TOGETHER", 50)
+    texts = [f"word {i} of many" for i in range(100)] + [""] * 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = byte_pairs.word_chunks(docs, texts=True).collect()
+    assert len({r.chunk for r in rows}) == 1 and len(rows) >= 10
+    got = {r.doc_id: r.ids for r in byte_pairs.encode_texts(docs).collect()}
+    assert got == {i: whole.encode_ordinary(text) for i, text in enumerate(texts)}
+
+
+def test_texts_without_words(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (2, "")], "doc_id long, text string")
+    assert sorted(map(tuple, byte_pairs.encode_texts(docs).collect())) == [(1, []), (2, []), (2, [])]
+
+
 def test_empty_table(spark):
     assert byte_pairs.encode_texts(spark.createDataFrame([], SCHEMA)).collect() == []
 
